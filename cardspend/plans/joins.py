@@ -1,0 +1,41 @@
+"""Join helpers with an explicit size check before any broadcast.
+
+A broadcast copies one side to every executor, so it is only safe for a side
+whose size is proven small. ``small_side_join`` counts the smaller side (a
+cheap job on a materialised or Parquet-backed table) and hints a broadcast
+only under a row bound; above it, the plan stays a shuffle join, which
+adaptive execution may still turn into a broadcast from real shuffle sizes,
+or split when one key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever hinted for broadcast. Dimension rows
+# here are under ~200 bytes, so the bound keeps a broadcast under ~100 MB.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
+    the side turns out to be large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is
+    proven to hold at most ``max_rows`` rows."""
+    if fits_broadcast(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardspend.functions.text import col_of, strip
+from cardspend.functions.text import UNICODE_WHITESPACE, col_of, strip
 
 # Day-first date with a one- or two-digit day and month and a four-digit year.
 DAY_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -21,6 +21,10 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 SIGNED_INTEGER = r"^[+-]?[0-9]+$"
 # Spellings that mean a single payment, compared in lower case.
 SINGLE_PAYMENT_WORDS = ("única", "unica", "")
+_WS = "[" + "".join(f"\\x{{{ord(ch):04x}}}" for ch in UNICODE_WHITESPACE) + "]*"
+# Installment text after stripping: a signed integer, one slash, a signed
+# integer, with optional white space around the slash.
+INSTALLMENT_PATTERN = "^([+-]?[0-9]+)" + _WS + "/" + _WS + "([+-]?[0-9]+)$"
 
 
 def parse_day_first_date(c: Column | str) -> Column:
@@ -35,9 +39,18 @@ def parse_amount(c: Column | str, scale: int = 2, precision: int = 18) -> Column
 
     Strips, turns every comma into a dot, and accepts only a plain signed
     decimal; the cast rounds half away from zero to ``scale`` places.
-    Anything else, null included, becomes 0.
+    Anything else, null included, becomes 0. ``parse_amount_text`` does the
+    same from an already normalised text.
     """
-    t = F.translate(strip(c), ",", ".")
+    return parse_amount_text(normalized_amount(c), scale, precision)
+
+
+def normalized_amount(c: Column | str) -> Column:
+    """Amount text stripped, with every comma turned into a dot."""
+    return F.translate(strip(c), ",", ".")
+
+
+def parse_amount_text(t: Column, scale: int = 2, precision: int = 18) -> Column:
     dec = f"decimal({precision},{scale})"
     parsed = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(dec))
     return F.coalesce(parsed, F.lit(0).cast(dec))
@@ -49,17 +62,20 @@ def installment_parts(c: Column | str) -> tuple[Column, Column]:
     Single-payment words and blank text give (1, 1); ``n/total`` with one
     slash and signed integers on both sides gives the two numbers with no
     range check; anything else, and null, gives (null, null).
+    ``installment_parts_from_stripped`` does the same from stripped text.
     """
     c = col_of(c)
-    t = strip(c)
-    sides = F.split(t, "/", -1)
-    left = strip(F.get(sides, 0))
-    right = strip(F.get(sides, 1))
-    two_sides = F.size(sides) == 2
-    n = left.try_cast("int")
-    total = right.try_cast("int")
-    valid = two_sides & left.rlike(SIGNED_INTEGER) & right.rlike(SIGNED_INTEGER) & n.isNotNull() & total.isNotNull()
+    return installment_parts_from_stripped(c, strip(c))
+
+
+def installment_parts_from_stripped(original: Column, t: Column) -> tuple[Column, Column]:
+    # try_cast is slow on text that fails (it handles a raised error per
+    # row), so it only ever sees text that matched the pattern.
+    shaped = t.rlike(INSTALLMENT_PATTERN)
+    n = F.when(shaped, F.regexp_extract(t, INSTALLMENT_PATTERN, 1).try_cast("int"))
+    total = F.when(shaped, F.regexp_extract(t, INSTALLMENT_PATTERN, 2).try_cast("int"))
+    valid = shaped & n.isNotNull() & total.isNotNull()
     single = F.lower(t).isin(*SINGLE_PAYMENT_WORDS)
-    number = F.when(c.isNull(), None).when(single, F.lit(1)).when(valid, n)
-    count = F.when(c.isNull(), None).when(single, F.lit(1)).when(valid, total)
+    number = F.when(original.isNull(), None).when(single, F.lit(1)).when(valid, n)
+    count = F.when(original.isNull(), None).when(single, F.lit(1)).when(valid, total)
     return number.cast("int"), count.cast("int")

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardspend.functions.money import MONEY, RATE
-from cardspend.functions.parse import installment_parts, parse_amount, parse_day_first_date
+from cardspend.functions.parse import (
+    installment_parts_from_stripped,
+    normalized_amount,
+    parse_amount_text,
+    parse_day_first_date,
+)
 from cardspend.functions.text import CATEGORY_FALLBACK, HOLDER_FALLBACK, MERCHANT_FALLBACK, strip
 from cardspend.sources.schema import CLEAN_COLUMNS
 
@@ -38,14 +43,15 @@ def calendar_parts(df: DataFrame, col: str = "purchase_date") -> DataFrame:
 
 
 def parse_amounts(df: DataFrame) -> DataFrame:
-    """BRL, USD and rate text to exact decimals; unparseable becomes 0."""
-    return df.withColumns(
-        {
-            "amount_brl": parse_amount("amount_brl", 2),
-            "amount_usd": parse_amount("amount_usd", 2),
-            "fx_rate": parse_amount("fx_rate", 6),
-        }
-    )
+    """BRL, USD and rate text to exact decimals; unparseable becomes 0.
+
+    The normalised text is computed once per field in its own projection,
+    so the pattern test and the cast do not each strip it again.
+    """
+    scales = {"amount_brl": 2, "amount_usd": 2, "fx_rate": 6}
+    staged = df.withColumns({f"_t_{c}": normalized_amount(c) for c in scales})
+    parsed = staged.withColumns({c: parse_amount_text(F.col(f"_t_{c}"), s) for c, s in scales.items()})
+    return parsed.drop(*[f"_t_{c}" for c in scales])
 
 
 def clean_category(df: DataFrame, fallback: str = CATEGORY_FALLBACK) -> DataFrame:
@@ -76,8 +82,9 @@ def clean_card(df: DataFrame) -> DataFrame:
 def split_installments(df: DataFrame, col: str = "installment_text") -> DataFrame:
     """Installment number and count from the installment text, which is
     kept as it was."""
-    number, count = installment_parts(col)
-    return df.withColumns({"installment_number": number, "installment_count": count})
+    staged = df.withColumn("_t_installment", strip(col))
+    number, count = installment_parts_from_stripped(F.col(col), F.col("_t_installment"))
+    return staged.withColumns({"installment_number": number, "installment_count": count}).drop("_t_installment")
 
 
 def clean_statement_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardspend.plans.joins import small_side_join
 from cardspend.session import materialize
 
 ORDER_ID = "_order_id"
@@ -66,3 +67,50 @@ def with_dense_key(
     numbering to be unique; ties are numbered in an arbitrary order.
     """
     return dense_from_order_id(range_ordered(df, order, partitions), name)
+
+
+def exclusive_running_sum(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each row in
+    ``order`` (a total order), computed across range partitions.
+
+    Within a partition a window runs over that partition's rows only; the
+    partition totals (one row per partition) supply the offsets.
+    """
+    ranged = range_ordered(df, order)
+    part = F.shiftright(F.col(ORDER_ID), _POSITION_BITS).alias("_part")
+    ranged = ranged.withColumn("_part", part)
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(ORDER_ID).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    out = local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_local"))
+    return out.drop("_part", "_offset", "_local", ORDER_ID)
+
+
+# Most line numbers a numbering window holds at once; bounds the rows any
+# single task numbers, however large one file is.
+LINE_BLOCK = 4096
+
+
+def with_dense_line_key(
+    df: DataFrame, name: str, file_col: str = "source_file", line_col: str = "line_no", block: int = LINE_BLOCK
+) -> DataFrame:
+    """Number rows densely from 1 in (file, line number) order.
+
+    Rows are counted per (file, block of ``block`` line numbers); the
+    running total of those counts in (file, block) order gives each block
+    its offset, and a row number inside the block completes the key. The
+    count table is about one row per file, the inner window holds at most
+    ``block`` rows, and one large file spreads over many blocks and tasks.
+    ``(file, line number)`` must be unique.
+    """
+    blk = F.floor(F.col(line_col) / F.lit(block)).cast("long")
+    counts = df.groupBy(F.col(file_col).alias("_file"), blk.alias("_blk")).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = exclusive_running_sum(counts, [F.col("_file").asc(), F.col("_blk").asc()], "_rows", "_start")
+    tagged = df.withColumn("_file", F.col(file_col)).withColumn("_blk", blk)
+    joined = small_side_join(tagged, offsets.select("_file", "_blk", "_start"), ["_file", "_blk"], "inner")
+    inner = Window.partitionBy("_file", "_blk").orderBy(F.col(line_col).asc())
+    return joined.withColumn(name, (F.col("_start") + F.row_number().over(inner)).cast("bigint")).drop(
+        "_file", "_blk", "_start"
+    )

@@ -115,9 +115,10 @@ def top_categories(star: Star, n: int = TOP_N) -> DataFrame:
     percent of all purchases (over every category, not only the top)."""
     agg = _partial(purchases(star), ["category_id"])
     agg = small_side_join(agg, star.dim_category, "category_id", "inner")
-    # The aggregate holds one row per category, so the grand total window is
-    # over a dimension-sized input.
-    agg = agg.withColumn("grand", F.sum("s").over(Window.partitionBy()))
+    # The grand total is a scalar subquery, evaluated once with a map-side
+    # partial sum; no window pulls every category into one partition.
+    grand = purchases(star).agg(F.sum("amount_brl")).scalar()
+    agg = agg.withColumn("grand", grand)
     return (
         agg.select(
             "category_name",

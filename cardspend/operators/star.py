@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardspend.operators.clean import calendar_parts
-from cardspend.operators.keys import ORDER_ID, dense_from_order_id, range_ordered, with_dense_key
+from cardspend.operators.keys import dense_from_order_id, range_ordered, with_dense_key, with_dense_line_key
 from cardspend.plans.joins import small_side_join
 from cardspend.session import materialize
 
@@ -120,33 +120,97 @@ def resolve_keys(
     return out.drop("_d_date", "_h_name", "_h_card", "_c_name", "_m_name")
 
 
-def stage_in_source_order(clean: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The cleaned lines, range-partitioned on (source_file, line_no) and
-    materialised once with an order id; every table builder reads this."""
-    return range_ordered(clean, [F.col("source_file").asc(), F.col("line_no").asc()], partitions)
+def stage_clean_lines(clean: DataFrame) -> DataFrame:
+    """The cleaned lines computed once into storage; every table builder
+    reads this copy instead of re-running the parse and clean-up."""
+    return materialize(clean, "clean_lines")
 
 
 def build_fact(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The transaction fact from a ``stage_in_source_order`` frame: one row
-    per line, ``transaction_id`` dense in (source_file, line_no) order."""
+    """The transaction fact: one row per cleaned line with its four
+    dimension ids, ``transaction_id`` dense in (source_file, line_no)
+    order."""
+    numbered = with_dense_line_key(staged, "transaction_id")
     keyed = resolve_keys(
-        staged, dims["dim_date"], dims["dim_holder"], dims["dim_category"], dims["dim_merchant"]
+        numbered, dims["dim_date"], dims["dim_holder"], dims["dim_category"], dims["dim_merchant"]
     )
-    return dense_from_order_id(keyed, "transaction_id", counted=staged).select(*FACT_COLUMNS)
+    return keyed.select(*FACT_COLUMNS)
+
+
+# Kind tags of the fused member table, and each dimension's natural keys
+# mapped onto its generic columns (d: a date, s1 and s2: texts).
+_MEMBER_KINDS = {
+    "dim_category": ("category", None, "category_name", None),
+    "dim_date": ("date", "purchase_date", None, None),
+    "dim_holder": ("holder", None, "holder_name", "card_last4"),
+    "dim_merchant": ("merchant", None, "merchant_name", None),
+}
+
+
+def build_dimensions(staged: DataFrame, partitions: int | None = None) -> dict[str, DataFrame]:
+    """All four dimensions in one pass.
+
+    The natural keys of every dimension go into one tagged member table,
+    which is deduplicated, range-numbered and written once; each
+    dimension's ids are the global numbers minus the number of members of
+    the kinds sorted before it. This costs one distinct, one range shuffle
+    and one write for the four dimensions together.
+    """
+    parts = []
+    for kind, d, s1, s2 in _MEMBER_KINDS.values():
+        parts.append(
+            staged.select(
+                F.lit(kind).alias("kind"),
+                (F.col(d) if d else F.lit(None).cast("date")).alias("d"),
+                (F.col(s1) if s1 else F.lit(None).cast("string")).alias("s1"),
+                (F.col(s2) if s2 else F.lit(None).cast("string")).alias("s2"),
+            )
+        )
+    members = parts[0]
+    for p in parts[1:]:
+        members = members.unionByName(p)
+    members = members.distinct()
+    order = [F.col("kind").asc(), F.col("d").asc_nulls_last(), F.col("s1").asc_nulls_last(), F.col("s2").asc_nulls_last()]
+    ranged = range_ordered(members, order, partitions)
+    kind_sizes = ranged.groupBy("kind").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("kind").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per dimension kind: a four-row table, safe to broadcast.
+    starts = kind_sizes.select("kind", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    numbered = dense_from_order_id(ranged, "_gid").join(F.broadcast(starts), "kind")
+    keyed = materialize(
+        numbered.select("kind", (F.col("_gid") - F.col("_start")).cast("bigint").alias("id"), "d", "s1", "s2"),
+        "dimensions",
+        partition_by=["kind"],
+    )
+
+    def kind(k: str) -> DataFrame:
+        return keyed.where(F.col("kind") == k)
+
+    dim_date = calendar_parts(
+        kind("date").select(F.col("id").alias("date_id"), F.col("d").alias("purchase_date"))
+    ).select(
+        "date_id",
+        "purchase_date",
+        *[F.col(c).cast("int").alias(c) for c in ("day", "month", "quarter", "year")],
+        "weekday",
+    )
+    return {
+        "dim_date": dim_date,
+        "dim_holder": kind("holder").select(
+            F.col("id").alias("holder_id"), F.col("s1").alias("holder_name"), F.col("s2").alias("card_last4")
+        ),
+        "dim_category": kind("category").select(F.col("id").alias("category_id"), F.col("s1").alias("category_name")),
+        "dim_merchant": kind("merchant").select(F.col("id").alias("merchant_id"), F.col("s1").alias("merchant_name")),
+    }
 
 
 def build_star(clean: DataFrame, partitions: int | None = None) -> tuple[Star, DataFrame]:
-    """All five tables from the cleaned lines, each materialised.
+    """All five tables from the cleaned lines, each stored once.
 
     Returns the star and the staged lines (cleaned, in source order, with
     whatever lineage columns ``clean`` carried).
     """
-    staged = stage_in_source_order(clean, partitions)
-    dims = {
-        "dim_date": materialize(build_dim_date(staged)),
-        "dim_holder": materialize(build_dim_holder(staged)),
-        "dim_category": materialize(build_dim_category(staged)),
-        "dim_merchant": materialize(build_dim_merchant(staged)),
-    }
-    fact = materialize(build_fact(staged, dims))
-    return Star(fact_transaction=fact, **dims), staged.drop(ORDER_ID)
+    staged = stage_clean_lines(clean)
+    dims = build_dimensions(staged, partitions)
+    fact = materialize(build_fact(staged, dims), "fact_transaction")
+    return Star(fact_transaction=fact, **dims), staged

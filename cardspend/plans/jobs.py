@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardspend.operators import audit, clean, measures, reports
-from cardspend.operators.keys import with_dense_key
+from cardspend.operators import approx, audit, clean, identity, measures, quality, reports, statements
 from cardspend.operators import star as star_ops
+from cardspend.operators.keys import with_dense_line_key
+from cardspend.plans import incremental, load
 from cardspend.plans.load import prepared
+from cardspend.session import scratch_path
 from cardspend.sources import landing as src
+from cardspend.sources import warehouse
 from cardspend.sources.schema import RAW_FIELDS
 
 
@@ -103,7 +106,7 @@ def clean_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     kept = _kept(spark, folder).select("source_file", "line_no")
-    return with_dense_key(kept, [F.col("source_file").asc(), F.col("line_no").asc()], "transaction_id")
+    return with_dense_line_key(kept, "transaction_id")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,3 +261,124 @@ def dash_holder_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def dash_single_vs_installment(spark: SparkSession, folder: str) -> DataFrame:
     return measures.dash_single_vs_installment(_star(spark, folder))
+
+
+# ---- statements -------------------------------------------------------------
+
+
+def _raw_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered line of loadable files, exact repeats included, with
+    empty fields as null."""
+    p = prepared(spark, folder)
+    loadable = p.files.where(F.col("status").isin("ok", "empty")).select("source_file")
+    lines = p.landing.lines.join(loadable, "source_file", "left_semi")
+    return lines.select(
+        "source_file", "line_no", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_FIELDS]
+    )
+
+
+def _raw_kept(spark: SparkSession, folder: str) -> DataFrame:
+    p = prepared(spark, folder)
+    return src.kept_lines(p.landing, classified=p.files)
+
+
+def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    p = prepared(spark, folder)
+    return statements.statement_totals(p.files, p.clean)
+
+
+def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_line_report(_raw_all(spark, folder))
+
+
+def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
+    p = prepared(spark, folder)
+    return statements.restatement_diff(p.files, _raw_kept(spark, folder))
+
+
+def restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
+    p = prepared(spark, folder)
+    return statements.restatement_merge(p.files, p.clean)
+
+
+def out_of_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.out_of_order_files(src.read_landing(spark, folder).files)
+
+
+def installment_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.installment_chains(prepared(spark, folder).clean)
+
+
+def installment_commitments(spark: SparkSession, folder: str) -> DataFrame:
+    p = prepared(spark, folder)
+    return statements.installment_commitments(p.files, p.clean)
+
+
+# ---- quality ----------------------------------------------------------------
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_bad_lines(_raw_kept(spark, folder))
+
+
+def match_cards_to_registry(spark: SparkSession, folder: str) -> DataFrame:
+    p = prepared(spark, folder)
+    return quality.match_cards_to_registry(_raw_kept(spark, folder), p.landing.cards)
+
+
+def category_drift_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.category_drift_by_merchant(prepared(spark, folder).clean)
+
+
+def holder_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.holder_identity_components(prepared(spark, folder).clean)
+
+
+# ---- estimates --------------------------------------------------------------
+
+
+def approx_distinct_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_merchants(_star(spark, folder))
+
+
+def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_ticket_quantiles(_star(spark, folder))
+
+
+def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_merchants(_star(spark, folder))
+
+
+# ---- publishing -------------------------------------------------------------
+
+
+def load_star_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load into a new warehouse location under the checkpoint folder;
+    returns the published fact as read back."""
+    _, run = load.load_star_full(spark, folder, scratch_path(spark, "warehouse"))
+    return warehouse.read_run(spark, run).fact_transaction
+
+
+def write_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    run = warehouse.write_warehouse(_star(spark, folder), scratch_path(spark, "warehouse"))
+    return audit.table_counts(warehouse.read_run(spark, run).tables())
+
+
+def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    location = scratch_path(spark, "warehouse")
+    load.load_star_full(spark, folder, location)
+    return warehouse.orphan_report(warehouse.read_warehouse(spark, location))
+
+
+def load_star_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer the delivered files in arrival order, one calendar quarter of
+    arrivals per batch, then offer the first quarter again; return the
+    loaded lines with their natural values."""
+    land = src.read_landing(spark, folder)
+    wh = incremental.IncrementalWarehouse(spark, scratch_path(spark, "incremental"))
+    quarter = F.year("received_at") * 10 + F.quarter("received_at")
+    tagged = land.files.select("source_file", quarter.alias("_q"))
+    periods = [r[0] for r in tagged.select("_q").distinct().orderBy("_q").collect()]
+    for q in periods + periods[:1]:
+        incremental.load_batch(wh, land, tagged.where(F.col("_q") == q))
+    return incremental.natural_rows(wh)

@@ -18,13 +18,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the side turns out to be large.
+    the side turns out to be large. The answer is remembered per plan, so
+    reports that join the same stored dimension check it once.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), max_rows)
+    hit = _CHECKED.get(key)
+    if hit is None:
+        hit = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = hit
+    return hit
 
 
 def small_side_join(

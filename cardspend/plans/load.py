@@ -54,3 +54,26 @@ def prepared(spark: SparkSession, folder: str) -> PreparedLoad:
             hit = prepare_load(read_landing(spark, folder))
             _CACHE[key] = hit
         return hit
+
+
+def load_star_full(spark: SparkSession, folder: str, location: str) -> tuple[PreparedLoad, "PublishedRun"]:
+    """Full refresh from a landing folder into a warehouse location.
+
+    Fails when no delivered file is named like a statement; validates every
+    header before reading lines; writes the quarantine list of replaced
+    fields and the per-file line counts beside the run; then publishes the
+    five tables as one new committed run.
+    """
+    from cardspend.operators.audit import audit_extract
+    from cardspend.operators.quality import quarantine_bad_lines
+    from cardspend.sources.warehouse import write_warehouse, new_run_id
+
+    landing = read_landing(spark, folder)
+    load = prepare_load(landing)
+    run_id = new_run_id()
+    base = location.rstrip("/")
+    raw = kept_lines(landing, classified=load.files)
+    quarantine_bad_lines(raw).write.parquet(f"{base}/quarantine/{run_id}")
+    audit_extract(load.files, load.clean).write.parquet(f"{base}/extract_audit/{run_id}")
+    run = write_warehouse(load.star, base, run_id)
+    return load, run

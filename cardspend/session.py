@@ -9,8 +9,8 @@ statements. A machine-local temporary folder is only used for local
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,17 +56,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it as reliable checkpoint files."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder path under the checkpoint folder for written tables."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:") :]
-    import uuid
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/{name}-{uuid.uuid4().hex}"
+
 
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+def materialize(df: DataFrame, name: str = "stage", partition_by: list[str] | None = None) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the checkpoint folder and
+    return that table.
+
+    One write job, no second computation (a reliable RDD checkpoint computes
+    its input twice unless it is cached), and the result carries file-size
+    statistics, so the optimiser can size joins against it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)

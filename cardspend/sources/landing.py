@@ -136,6 +136,17 @@ def split_csv_fields(raw_line: Column | str) -> Column:
     return F.transform(tokens, unquote)
 
 
+def csv_field_count(raw_line: Column | str) -> Column:
+    """Number of CSV fields in a line.
+
+    A line without quotes has one more field than separators, counted
+    without a regular expression; only quoted lines are tokenised.
+    """
+    r = F.col(raw_line) if isinstance(raw_line, str) else raw_line
+    separators = F.length(r) - F.length(F.replace(r, F.lit(FIELD_SEPARATOR), F.lit("")))
+    return F.when(F.instr(r, '"') == 0, separators + 1).otherwise(F.size(split_csv_fields(r)))
+
+
 def fields_by_header(fields: Column, names: Column) -> list[Column]:
     """The nine named fields picked from ``fields`` by the header ``names``.
 
@@ -164,14 +175,14 @@ def kept_lines(landing: Landing, with_raw: bool = False, classified: DataFrame |
     files = classified.where(F.col("status").isin(*LOADABLE_STATUSES)).select(
         "source_file", "account_id", "closing_date", "received_at", "header_text"
     )
-    # Copies collapse in the map-side partial aggregate before the shuffle,
-    # and the shuffle key includes line_no, so one large file still spreads
-    # over many tasks.
-    lines = landing.lines.select("source_file", "line_no", "raw_line", *RAW_FIELDS).dropDuplicates(
-        ["source_file", "line_no"]
-    )
+    # Copies of one (source_file, line_no) are identical in every column, so
+    # a whole-row distinct removes exactly the copies. It runs as a hash
+    # aggregate that collapses copies map-side before the shuffle, and the
+    # shuffle key includes line_no, so one large file still spreads over
+    # many tasks.
+    lines = landing.lines.select("source_file", "line_no", "raw_line", *RAW_FIELDS).distinct()
     joined = small_side_join(lines, files, "source_file", "inner")
-    checked = joined.where(F.size(split_csv_fields("raw_line")) == F.size(header_names("header_text")))
+    checked = joined.where(csv_field_count("raw_line") == F.size(header_names("header_text")))
     cols = [F.col("source_file"), F.col("line_no")]
     cols += [F.nullif(F.col(f), F.lit("")).alias(f) for f in RAW_FIELDS]
     cols += [F.col("account_id"), F.col("closing_date"), F.col("received_at")]

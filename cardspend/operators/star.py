@@ -147,15 +147,9 @@ _MEMBER_KINDS = {
 }
 
 
-def build_dimensions(staged: DataFrame, partitions: int | None = None) -> dict[str, DataFrame]:
-    """All four dimensions in one pass.
-
-    The natural keys of every dimension go into one tagged member table,
-    which is deduplicated, range-numbered and written once; each
-    dimension's ids are the global numbers minus the number of members of
-    the kinds sorted before it. This costs one distinct, one range shuffle
-    and one write for the four dimensions together.
-    """
+def dimension_members(staged: DataFrame) -> DataFrame:
+    """The distinct natural keys of all four dimensions in one tagged table
+    (``kind``, a date ``d`` and texts ``s1``, ``s2``)."""
     parts = []
     for kind, d, s1, s2 in _MEMBER_KINDS.values():
         parts.append(
@@ -169,19 +163,33 @@ def build_dimensions(staged: DataFrame, partitions: int | None = None) -> dict[s
     members = parts[0]
     for p in parts[1:]:
         members = members.unionByName(p)
-    members = members.distinct()
+    return members.distinct()
+
+
+def number_members(members: DataFrame, base_ids: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """Dense ids per dimension kind in natural-key order.
+
+    All kinds are numbered in one range-partitioned pass; each kind's ids
+    are the global numbers minus the members of the kinds sorted before
+    it, plus the kind's base id from ``base_ids`` (``kind``, ``base``), so
+    new members can continue after existing ones.
+    """
     order = [F.col("kind").asc(), F.col("d").asc_nulls_last(), F.col("s1").asc_nulls_last(), F.col("s2").asc_nulls_last()]
     ranged = range_ordered(members, order, partitions)
     kind_sizes = ranged.groupBy("kind").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("kind").rowsBetween(Window.unboundedPreceding, -1)
     # One row per dimension kind: a four-row table, safe to broadcast.
     starts = kind_sizes.select("kind", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
+    if base_ids is not None:
+        starts = starts.join(base_ids, "kind", "left").withColumn(
+            "_start", F.col("_start") - F.coalesce(F.col("base"), F.lit(0))
+        ).drop("base")
     numbered = dense_from_order_id(ranged, "_gid").join(F.broadcast(starts), "kind")
-    keyed = materialize(
-        numbered.select("kind", (F.col("_gid") - F.col("_start")).cast("bigint").alias("id"), "d", "s1", "s2"),
-        "dimensions",
-        partition_by=["kind"],
-    )
+    return numbered.select("kind", (F.col("_gid") - F.col("_start")).cast("bigint").alias("id"), "d", "s1", "s2")
+
+
+def dimensions_from_members(keyed: DataFrame) -> dict[str, DataFrame]:
+    """The four dimension tables from a numbered member table."""
 
     def kind(k: str) -> DataFrame:
         return keyed.where(F.col("kind") == k)
@@ -204,6 +212,18 @@ def build_dimensions(staged: DataFrame, partitions: int | None = None) -> dict[s
     }
 
 
+def build_dimensions(staged: DataFrame, partitions: int | None = None) -> dict[str, DataFrame]:
+    """All four dimensions in one pass.
+
+    The natural keys of every dimension go into one tagged member table,
+    which is deduplicated, range-numbered and written once, partitioned by
+    kind. This costs one distinct, one range shuffle and one write for the
+    four dimensions together.
+    """
+    keyed = materialize(number_members(dimension_members(staged), None, partitions), "dimensions", ["kind"])
+    return dimensions_from_members(keyed)
+
+
 def build_star(clean: DataFrame, partitions: int | None = None) -> tuple[Star, DataFrame]:
     """All five tables from the cleaned lines, each stored once.
 

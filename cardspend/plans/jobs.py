@@ -371,12 +371,12 @@ def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_star_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Offer the delivered files in arrival order, one calendar quarter of
-    arrivals per batch, then offer the first quarter again; return the
+    """Offer the delivered files in arrival order, one half-year of
+    arrivals per batch, then offer the first half-year again; return the
     loaded lines with their natural values."""
     land = src.read_landing(spark, folder)
     wh = incremental.IncrementalWarehouse(spark, scratch_path(spark, "incremental"))
-    quarter = F.year("received_at") * 10 + F.quarter("received_at")
+    quarter = F.year("received_at") * 10 + F.when(F.month("received_at") <= 6, 1).otherwise(2)
     tagged = land.files.select("source_file", quarter.alias("_q"))
     periods = [r[0] for r in tagged.select("_q").distinct().orderBy("_q").collect()]
     for q in periods + periods[:1]:

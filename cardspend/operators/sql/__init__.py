@@ -25,4 +25,9 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete reference statement for job ``name``."""
-    return _read(PREFIX).rstrip() + "\n" + _read(name)
+    return with_star_views(_read(name))
+
+
+def with_star_views(body: str) -> str:
+    """A statement continuing the warehouse views' WITH list with ``body``."""
+    return _read(PREFIX).rstrip() + "\n" + body

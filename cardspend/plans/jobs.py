@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardspend.operators import approx, audit, clean, identity, measures, quality, reports, statements
+from cardspend.operators import approx, audit, clean, identity, insights, measures, quality, reports, statements
 from cardspend.operators import star as star_ops
 from cardspend.operators.keys import with_dense_line_key
 from cardspend.plans import incremental, load
@@ -382,3 +382,26 @@ def load_star_incremental(spark: SparkSession, folder: str) -> DataFrame:
     for q in periods + periods[:1]:
         incremental.load_batch(wh, land, tagged.where(F.col("_q") == q))
     return incremental.natural_rows(wh)
+
+
+# ---- insights ---------------------------------------------------------------
+
+
+def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.predict_missing_category(prepared(spark, folder).clean)
+
+
+def category_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.category_model_accuracy(prepared(spark, folder).clean)
+
+
+def merchant_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.merchant_name_clusters(_star(spark, folder))
+
+
+def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.spend_forecast(_star(spark, folder))
+
+
+def unusual_amount_flags(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.unusual_amount_flags(_star(spark, folder))

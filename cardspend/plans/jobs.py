@@ -278,8 +278,7 @@ def _raw_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_kept(spark: SparkSession, folder: str) -> DataFrame:
-    p = prepared(spark, folder)
-    return src.kept_lines(p.landing, classified=p.files)
+    return prepared(spark, folder).raw()
 
 
 def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +322,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_cards_to_registry(spark: SparkSession, folder: str) -> DataFrame:
     p = prepared(spark, folder)
-    return quality.match_cards_to_registry(_raw_kept(spark, folder), p.landing.cards)
+    return quality.match_cards_to_registry(p.clean, p.landing.cards, cleaned=True)
 
 
 def category_drift_by_merchant(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +29,14 @@ class PreparedLoad:
     files: DataFrame  # every delivered file with status, line count, missing columns
     clean: DataFrame  # kept lines, cleaned, with account, closing date and arrival time
     star: Star
+    _stored: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def raw(self) -> DataFrame:
+        """The kept lines with their fields as delivered, stored on first use
+        for the jobs that compare raw text."""
+        if "raw" not in self._stored:
+            self._stored["raw"] = materialize(kept_lines(self.landing, classified=self.files), "raw_lines")
+        return self._stored["raw"]
 
 
 def prepare_load(landing: Landing, partitions: int | None = None) -> PreparedLoad:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardspend.operators.clean import calendar_parts
-from cardspend.operators.keys import dense_from_order_id, range_ordered, with_dense_key, with_dense_line_key
+from cardspend.operators.keys import dense_from_order_id, is_small, range_ordered, with_dense_key, with_dense_line_key
 from cardspend.plans.joins import small_side_join
 from cardspend.session import materialize
 
@@ -174,7 +174,16 @@ def number_members(members: DataFrame, base_ids: DataFrame | None = None, partit
     it, plus the kind's base id from ``base_ids`` (``kind``, ``base``), so
     new members can continue after existing ones.
     """
-    order = [F.col("kind").asc(), F.col("d").asc_nulls_last(), F.col("s1").asc_nulls_last(), F.col("s2").asc_nulls_last()]
+    within = [F.col("d").asc_nulls_last(), F.col("s1").asc_nulls_last(), F.col("s2").asc_nulls_last()]
+    if is_small(members):
+        # Proven small: one window per kind numbers the members directly.
+        numbered = members.withColumn("_n", F.row_number().over(Window.partitionBy("kind").orderBy(*within)))
+        if base_ids is not None:
+            numbered = numbered.join(F.broadcast(base_ids), "kind", "left").withColumn(
+                "_n", F.col("_n") + F.coalesce(F.col("base"), F.lit(0))
+            )
+        return numbered.select("kind", F.col("_n").cast("bigint").alias("id"), "d", "s1", "s2")
+    order = [F.col("kind").asc(), *within]
     ranged = range_ordered(members, order, partitions)
     kind_sizes = ranged.groupBy("kind").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("kind").rowsBetween(Window.unboundedPreceding, -1)

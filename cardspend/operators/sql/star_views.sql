@@ -3,7 +3,7 @@
 -- fields of each line rather than re-reading raw_line, numbers keys with a
 -- global row_number(), and serves as an independent statement of what the
 -- Spark jobs compute. Each query file continues this WITH list.
-WITH
+WITH RECURSIVE
 ws AS (
     SELECT chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ' || chr(133) || chr(160) || chr(5760)
         || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198)

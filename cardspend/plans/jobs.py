@@ -358,6 +358,13 @@ def load_star_full(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read_run(spark, run).fact_transaction
 
 
+def etl_pipeline(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run into a new warehouse location; rows per published
+    table as read back from storage."""
+    star = load.run_pipeline(spark, folder, scratch_path(spark, "warehouse"))
+    return audit.audit_tables(star)
+
+
 def write_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     run = warehouse.write_warehouse(_star(spark, folder), scratch_path(spark, "warehouse"))
     return audit.table_counts(warehouse.read_run(spark, run).tables())

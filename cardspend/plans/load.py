@@ -85,3 +85,12 @@ def load_star_full(spark: SparkSession, folder: str, location: str) -> tuple[Pre
     audit_extract(load.files, load.clean).write.parquet(f"{base}/extract_audit/{run_id}")
     run = write_warehouse(load.star, base, run_id)
     return load, run
+
+
+def run_pipeline(spark: SparkSession, folder: str, location: str) -> Star:
+    """The whole run: landed files in, a published star out; returns the
+    published tables as read back from ``location``."""
+    from cardspend.sources.warehouse import read_run
+
+    _, run = load_star_full(spark, folder, location)
+    return read_run(spark, run)

@@ -1,7 +1,5 @@
 """Laws every load must satisfy, checked on the smallest table folder."""
 
-from decimal import Decimal
-
 from pyspark.sql import functions as F
 
 from cardspend.functions import measures as M

@@ -5,8 +5,6 @@ import datetime as dt
 import itertools
 import random
 
-from pyspark.sql import functions as F
-
 from cardspend.operators.identity import holder_identity_components
 from cardspend.operators.statements import merge_restatements, out_of_order_files
 

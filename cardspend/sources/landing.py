@@ -159,7 +159,7 @@ def fields_by_header(fields: Column, names: Column) -> list[Column]:
     return out
 
 
-def kept_lines(landing: Landing, with_raw: bool = False, classified: DataFrame | None = None) -> DataFrame:
+def kept_lines(landing: Landing, classified: DataFrame | None = None) -> DataFrame:
     """Lines of loadable files, each (source_file, line_no) once, with the
     nine named fields as delivered (empty text as null).
 
@@ -173,21 +173,26 @@ def kept_lines(landing: Landing, with_raw: bool = False, classified: DataFrame |
     if classified is None:
         classified = classify_files(landing.files, landing.lines)
     files = classified.where(F.col("status").isin(*LOADABLE_STATUSES)).select(
-        "source_file", "account_id", "closing_date", "received_at", "header_text"
+        "source_file",
+        "account_id",
+        "closing_date",
+        "received_at",
+        F.size(header_names("header_text")).alias("_header_fields"),
     )
-    # Copies of one (source_file, line_no) are identical in every column, so
-    # a whole-row distinct removes exactly the copies. It runs as a hash
-    # aggregate that collapses copies map-side before the shuffle, and the
-    # shuffle key includes line_no, so one large file still spreads over
-    # many tasks.
-    lines = landing.lines.select("source_file", "line_no", "raw_line", *RAW_FIELDS).distinct()
+    # The field count is a property of the line, so it is taken before the
+    # shuffle and the raw text never travels. Copies of one (source_file,
+    # line_no) are identical in every column, so a whole-row distinct
+    # removes exactly the copies; it runs as a hash aggregate that collapses
+    # copies map-side, and the shuffle key includes line_no, so one large
+    # file still spreads over many tasks.
+    lines = landing.lines.select(
+        "source_file", "line_no", *RAW_FIELDS, csv_field_count("raw_line").alias("_fields")
+    ).distinct()
     joined = small_side_join(lines, files, "source_file", "inner")
-    checked = joined.where(csv_field_count("raw_line") == F.size(header_names("header_text")))
+    checked = joined.where(F.col("_fields") == F.col("_header_fields"))
     cols = [F.col("source_file"), F.col("line_no")]
     cols += [F.nullif(F.col(f), F.lit("")).alias(f) for f in RAW_FIELDS]
     cols += [F.col("account_id"), F.col("closing_date"), F.col("received_at")]
-    if with_raw:
-        cols.append(F.col("raw_line"))
     return checked.select(*cols)
 
 

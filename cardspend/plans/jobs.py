@@ -35,19 +35,23 @@ def _kept(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_statement_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load status of every delivered file, with line count and missing columns."""
     land = src.read_landing(spark, folder)
     return src.validate_statement_files(land.files, land.lines)
 
 
 def scan_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """All-string fields of every kept line; fails when no statement file was delivered."""
     return src.scan_statements(src.read_landing(spark, folder))
 
 
 def source_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """File path, file name, account and line number of every kept line."""
     return src.source_lineage(src.read_landing(spark, folder))
 
 
 def union_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept lines of all header layouts stacked by column name."""
     return _kept(spark, folder).select("source_file", "line_no", *RAW_FIELDS)
 
 
@@ -55,10 +59,12 @@ def union_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase dates parsed day-first; invalid text gives null."""
     return clean.parse_dates(_kept(spark, folder)).select("source_file", "line_no", "purchase_date")
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed purchase date with day, month, quarter, year and weekday."""
     df = clean.calendar_parts(clean.parse_dates(_kept(spark, folder)))
     return df.select(
         "source_file",
@@ -70,34 +76,41 @@ def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """BRL, USD and rate as exact decimals; unparseable text gives 0."""
     return clean.parse_amounts(_kept(spark, folder)).select(
         "source_file", "line_no", "amount_brl", "amount_usd", "fx_rate"
     )
 
 
 def clean_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned category with the fallback label for missing ones."""
     return clean.clean_category(_kept(spark, folder)).select("source_file", "line_no", "category_name")
 
 
 def clean_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned merchant descriptor with the fallback label for missing ones."""
     return clean.clean_merchant(_kept(spark, folder)).select("source_file", "line_no", "merchant_name")
 
 
 def clean_holder(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned holder name with the fallback label for missing ones."""
     return clean.clean_holder(_kept(spark, folder)).select("source_file", "line_no", "holder_name")
 
 
 def clean_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Card digits as stripped text."""
     return clean.clean_card(_kept(spark, folder)).select("source_file", "line_no", "card_last4")
 
 
 def split_installments(spark: SparkSession, folder: str) -> DataFrame:
+    """Installment number and count from the installment text."""
     return clean.split_installments(_kept(spark, folder)).select(
         "source_file", "line_no", "installment_text", "installment_number", "installment_count"
     )
 
 
 def clean_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed staging table: every cleaning rule applied to every kept line."""
     return clean.clean_statement_lines(_kept(spark, folder))
 
 
@@ -105,27 +118,33 @@ def clean_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense transaction ids in (file, line) order."""
     kept = _kept(spark, folder).select("source_file", "line_no")
     return with_dense_line_key(kept, "transaction_id")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The date dimension."""
     return _star(spark, folder).dim_date
 
 
 def dim_holder(spark: SparkSession, folder: str) -> DataFrame:
+    """The holder dimension (name and card)."""
     return _star(spark, folder).dim_holder
 
 
 def dim_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The category dimension."""
     return _star(spark, folder).dim_category
 
 
 def dim_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """The merchant dimension."""
     return _star(spark, folder).dim_merchant
 
 
 def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The four dimension ids of every kept line."""
     p = prepared(spark, folder)
     s = p.star
     return star_ops.resolve_keys(p.clean, s.dim_date, s.dim_holder, s.dim_category, s.dim_merchant).select(
@@ -134,6 +153,7 @@ def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_transaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction fact."""
     return _star(spark, folder).fact_transaction
 
 
@@ -141,15 +161,18 @@ def fact_transaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept lines per loadable file, with a total row."""
     p = prepared(spark, folder)
     return audit.audit_extract(p.files, p.clean)
 
 
 def audit_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cleaned categories, merchants and holder names."""
     return audit.audit_cardinality(_star(spark, folder))
 
 
 def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each star table."""
     return audit.audit_tables(_star(spark, folder))
 
 
@@ -157,66 +180,82 @@ def audit_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overall_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of all transactions, net of credits."""
     return reports.overall_kpis(_star(spark, folder))
 
 
 def spend_by_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per holder name and card, largest first."""
     return reports.spend_by_card(_star(spark, folder))
 
 
 def spend_by_holder_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly purchases per holder name."""
     return reports.spend_by_holder_month(_star(spark, folder))
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten categories with the largest purchase totals."""
     return reports.top_categories(_star(spark, folder))
 
 
 def monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly purchase series by purchase date."""
     return reports.monthly_spend(_star(spark, folder))
 
 
 def holder_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Holder names compared over all their cards."""
     return reports.holder_comparison(_star(spark, folder))
 
 
 def top_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten merchants with the largest purchase totals."""
     return reports.top_merchants(_star(spark, folder))
 
 
 def installment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases by single payment, 2 to 6 and 7 or more installments."""
     return reports.installment_mix(_star(spark, folder))
 
 
 def spend_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per weekday of the purchase date."""
     return reports.spend_by_weekday(_star(spark, folder))
 
 
 def refunds_by_holder_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits per holder name and category, most negative first."""
     return reports.refunds_by_holder_category(_star(spark, folder))
 
 
 def foreign_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row charged in US dollars."""
     return reports.foreign_transactions(_star(spark, folder))
 
 
 def quarterly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per calendar quarter."""
     return reports.quarterly_spend(_star(spark, folder))
 
 
 def category_month_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase totals per month and category."""
     return reports.category_month_heatmap(_star(spark, folder))
 
 
 def holder_category_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase totals per holder and category with subtotals and a grand total."""
     return reports.holder_category_rollup(_star(spark, folder))
 
 
 def top_merchants_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest merchants of each month."""
     return reports.top_merchants_by_month(_star(spark, folder))
 
 
 def month_over_month_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly purchase totals with the change from the month before."""
     return reports.month_over_month_spend(_star(spark, folder))
 
 
@@ -224,42 +263,52 @@ def month_over_month_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measure_total_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Total spend measure over all transactions."""
     return measures.measure_table(_star(spark, folder), "total_spend")
 
 
 def measure_avg_ticket(spark: SparkSession, folder: str) -> DataFrame:
+    """Average ticket measure over all transactions."""
     return measures.measure_table(_star(spark, folder), "avg_ticket")
 
 
 def measure_purchase_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase count measure over all transactions."""
     return measures.measure_table(_star(spark, folder), "purchase_count")
 
 
 def measure_refund_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Refund total measure over all transactions."""
     return measures.measure_table(_star(spark, folder), "refund_total")
 
 
 def measure_category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of spend within each year."""
     return measures.category_share(_star(spark, folder), by=("year",))
 
 
 def measure_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The four measures per holder name and year for the years 2024 and 2025."""
     return measures.measure_slice(_star(spark, folder))
 
 
 def dash_kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI cards per year."""
     return measures.dash_kpi_cards(_star(spark, folder))
 
 
 def dash_category_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase total and count of every category."""
     return measures.dash_category_spend(_star(spark, folder))
 
 
 def dash_holder_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holder name's share of all purchases."""
     return measures.dash_holder_share(_star(spark, folder))
 
 
 def dash_single_vs_installment(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases paid at once versus in installments."""
     return measures.dash_single_vs_installment(_star(spark, folder))
 
 
@@ -282,33 +331,40 @@ def _raw_kept(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Line count, purchases, credits and balance per statement file."""
     p = prepared(spark, folder)
     return statements.statement_totals(p.files, p.clean)
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated lines inside each statement file."""
     return quality.duplicate_line_report(_raw_all(spark, folder))
 
 
 def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines added and removed by each corrected statement."""
     p = prepared(spark, folder)
     return statements.restatement_diff(p.files, _raw_kept(spark, folder))
 
 
 def restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the latest file of every statement."""
     p = prepared(spark, folder)
     return statements.restatement_merge(p.files, p.clean)
 
 
 def out_of_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that landed after a later statement of the same account."""
     return statements.out_of_order_files(src.read_landing(spark, folder).files)
 
 
 def installment_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Installment purchases linked across statements."""
     return statements.installment_chains(prepared(spark, folder).clean)
 
 
 def installment_commitments(spark: SparkSession, folder: str) -> DataFrame:
+    """Installments still to be billed after each account's latest statement."""
     p = prepared(spark, folder)
     return statements.installment_commitments(p.files, p.clean)
 
@@ -317,19 +373,23 @@ def installment_commitments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field the cleaning had to replace, per line and reason."""
     return quality.quarantine_bad_lines(_raw_kept(spark, folder))
 
 
 def match_cards_to_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's card checked against the card registry."""
     p = prepared(spark, folder)
     return quality.match_cards_to_registry(p.clean, p.landing.cards, cleaned=True)
 
 
 def category_drift_by_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants whose lines carry several categories."""
     return quality.category_drift_by_merchant(prepared(spark, folder).clean)
 
 
 def holder_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Name spellings and cards grouped into holder identities."""
     return identity.holder_identity_components(prepared(spark, folder).clean)
 
 
@@ -337,14 +397,17 @@ def holder_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct merchants per month."""
     return approx.approx_distinct_merchants(_star(spark, folder))
 
 
 def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile purchase per category."""
     return approx.approx_ticket_quantiles(_star(spark, folder))
 
 
 def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants with at least one percent of all purchases."""
     return approx.approx_top_merchants(_star(spark, folder))
 
 
@@ -366,11 +429,13 @@ def etl_pipeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star as a new run; rows per table as read back."""
     run = warehouse.write_warehouse(_star(spark, folder), scratch_path(spark, "warehouse"))
     return audit.table_counts(warehouse.read_run(spark, run).tables())
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, publish and reopen a run; rows and orphan fact rows per table."""
     location = scratch_path(spark, "warehouse")
     load.load_star_full(spark, folder, location)
     return warehouse.orphan_report(warehouse.read_warehouse(spark, location))
@@ -394,20 +459,25 @@ def load_star_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted category for every uncategorized line."""
     return insights.predict_missing_category(prepared(spark, folder).clean)
 
 
 def category_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the category model and its baseline."""
     return insights.category_model_accuracy(prepared(spark, folder).clean)
 
 
 def merchant_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptor variants grouped into canonical merchants."""
     return insights.merchant_name_clusters(_star(spark, folder))
 
 
 def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's purchase total per holder name."""
     return insights.spend_forecast(_star(spark, folder))
 
 
 def unusual_amount_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases unusual for their card and merchant history."""
     return insights.unusual_amount_flags(_star(spark, folder))

@@ -285,17 +285,29 @@ def holder_category_rollup(star: Star) -> DataFrame:
     )
 
 
+# Hash buckets per month for the first ranking phase of top_merchants_by_month.
+RANK_BUCKETS = 64
+
+
 def top_merchants_by_month(star: Star, n: int = 5) -> DataFrame:
-    """The ``n`` merchants with the largest purchase totals in each month."""
+    """The ``n`` merchants with the largest purchase totals in each month.
+
+    Ranking runs in two phases: the top ``n`` within (month, hash bucket of
+    the merchant), then the top ``n`` of those per month, so the final
+    ranking per month sorts at most ``n * RANK_BUCKETS`` rows.
+    """
     agg = _partial(purchases(star), ["date_id", "merchant_id"])
     agg = _with_date(agg, star, "year", "month").where(F.col("year").isNotNull())
     agg = agg.groupBy("year", "month", "merchant_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     agg = small_side_join(agg, star.dim_merchant, "merchant_id", "inner")
-    rank = F.row_number().over(
-        Window.partitionBy("year", "month").orderBy(F.desc("s"), F.asc("merchant_name"))
-    )
+    order = [F.desc("s"), F.asc("merchant_name")]
+    bucket = F.pmod(F.xxhash64("merchant_id"), F.lit(RANK_BUCKETS))
+    first = agg.withColumn("_b", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("year", "month", "_b").orderBy(*order))
+    ).where(F.col("_r") <= n)
+    rank = F.row_number().over(Window.partitionBy("year", "month").orderBy(*order))
     return (
-        agg.withColumn("merchant_rank", rank)
+        first.withColumn("merchant_rank", rank)
         .where(F.col("merchant_rank") <= n)
         .select(
             "year",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardspend.functions.money import MONEY
+from cardspend.operators.keys import exclusive_running_sum
 from cardspend.plans.joins import small_side_join
 from cardspend.sources.schema import LOADABLE_STATUSES, RAW_FIELDS
 
@@ -147,8 +148,8 @@ def out_of_order_files(files: DataFrame) -> DataFrame:
     received earlier. The count is a two-dimensional dominance count; it is
     computed without pairing files: each file's closing day is placed in
     one dyadic day range per level, each file asks the ranges that exactly
-    cover the days after its own closing day, and within each (account,
-    level, range) a running count over arrival order tells how many of the
+    cover the days after its own closing day, and a running count over
+    arrival order within each (account, level, range) tells how many of the
     range's files arrived first. Rows grow as n * 17, never n * n.
     """
     base = files.select(
@@ -180,16 +181,20 @@ def out_of_order_files(files: DataFrame) -> DataFrame:
         F.col("source_file").alias("_query_file"),
     )
     # Queries sort before points received at the same instant, so only
-    # strictly earlier arrivals count.
-    running = Window.partitionBy("account_id", "_level", "_node").orderBy("received_at", "_is_point").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    # strictly earlier arrivals count. A running count of points over the
+    # global order (account, level, range, arrival) minus the count where the
+    # range begins gives, for each query, the range's earlier arrivals; the
+    # running count is computed across range partitions, so no task holds a
+    # whole account however many files it has.
+    rows = points.unionByName(asks)
+    order = [F.col(c).asc() for c in ("account_id", "_level", "_node", "received_at", "_is_point")]
+    summed = exclusive_running_sum(rows, order, "_is_point", "_run")
+    starts = summed.groupBy("account_id", "_level", "_node").agg(F.min("_run").alias("_start"))
     counted = (
-        points.unionByName(asks)
-        .withColumn("_earlier", F.sum("_is_point").over(running))
-        .where(F.col("_is_point") == 0)
+        summed.where(F.col("_is_point") == 0)
+        .join(starts, ["account_id", "_level", "_node"])
         .groupBy(F.col("_query_file").alias("source_file"))
-        .agg(F.sum("_earlier").cast("bigint").alias("overtaken"))
+        .agg(F.sum(F.col("_run") - F.col("_start")).cast("bigint").alias("overtaken"))
     )
     out = base.join(counted, "source_file", "inner").where(F.col("overtaken") > 0)
     return out.select(

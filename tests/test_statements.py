@@ -5,11 +5,17 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
+
+from cardspend.operators import keys
 from cardspend.operators.identity import holder_identity_components
 from cardspend.operators.statements import merge_restatements, out_of_order_files
 
 
-def test_out_of_order_matches_pairwise_count(spark):
+@pytest.mark.parametrize("single_task_rows", [None, 0])
+def test_out_of_order_matches_pairwise_count(spark, monkeypatch, single_task_rows):
+    if single_task_rows is not None:
+        monkeypatch.setattr(keys, "SINGLE_TASK_MAX_ROWS", single_task_rows)
     rnd = random.Random(3)
     rows = []
     for acct in range(4):

@@ -122,7 +122,12 @@ def with_dense_line_key(
     ``(file, line number)`` must be unique.
     """
     blk = F.floor(F.col(line_col) / F.lit(block)).cast("long")
-    counts = df.groupBy(F.col(file_col).alias("_file"), blk.alias("_blk")).agg(F.count(F.lit(1)).alias("_rows"))
+    # Stored once: the size checks and the offsets all read this small table
+    # instead of aggregating the lines again.
+    counts = materialize(
+        df.groupBy(F.col(file_col).alias("_file"), blk.alias("_blk")).agg(F.count(F.lit(1)).alias("_rows")),
+        "line_blocks",
+    )
     offsets = exclusive_running_sum(counts, [F.col("_file").asc(), F.col("_blk").asc()], "_rows", "_start")
     tagged = df.withColumn("_file", F.col(file_col)).withColumn("_blk", blk)
     joined = small_side_join(tagged, offsets.select("_file", "_blk", "_start"), ["_file", "_blk"], "inner")

@@ -229,7 +229,8 @@ def build_dimensions(staged: DataFrame, partitions: int | None = None) -> dict[s
     kind. This costs one distinct, one range shuffle and one write for the
     four dimensions together.
     """
-    keyed = materialize(number_members(dimension_members(staged), None, partitions), "dimensions", ["kind"])
+    members = materialize(dimension_members(staged), "dimension_members")
+    keyed = materialize(number_members(members, None, partitions), "dimensions", ["kind"])
     return dimensions_from_members(keyed)
 
 

@@ -69,12 +69,13 @@ def load_star_full(spark: SparkSession, folder: str, location: str) -> tuple[Pre
 
     Fails when no delivered file is named like a statement; validates every
     header before reading lines; writes the quarantine list of replaced
-    fields and the per-file line counts beside the run; then publishes the
-    five tables as one new committed run.
+    fields and the per-file line counts beside the run; publishes the five
+    tables as one new committed run; and writes the row count of each
+    published table, read back from storage, beside it.
     """
-    from cardspend.operators.audit import audit_extract
+    from cardspend.operators.audit import audit_extract, audit_tables
     from cardspend.operators.quality import quarantine_bad_lines
-    from cardspend.sources.warehouse import write_warehouse, new_run_id
+    from cardspend.sources.warehouse import new_run_id, read_run, write_warehouse
 
     landing = read_landing(spark, folder)
     load = prepare_load(landing)
@@ -84,6 +85,7 @@ def load_star_full(spark: SparkSession, folder: str, location: str) -> tuple[Pre
     quarantine_bad_lines(raw).write.parquet(f"{base}/quarantine/{run_id}")
     audit_extract(load.files, load.clean).write.parquet(f"{base}/extract_audit/{run_id}")
     run = write_warehouse(load.star, base, run_id)
+    audit_tables(read_run(spark, run)).write.parquet(f"{base}/table_audit/{run_id}")
     return load, run
 
 

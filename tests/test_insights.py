@@ -73,3 +73,62 @@ def test_unusual_amounts_flag_the_outlier(spark):
     )
     flagged = [r.transaction_id for r in unusual_amount_flags(star).collect()]
     assert flagged == [6]
+
+
+def brute_force_forecast(history):
+    """Moving average of the last three months and a least-squares line
+    over the last six, months without purchases counted as zero."""
+    months = sorted(history)
+    first, last = months[0], months[-1]
+    series = [(m, history.get(m, 0.0)) for m in range(first, last + 1)]
+    avg3 = sum(v for m, v in series if m > last - 3) / len([1 for m, _ in series if m > last - 3])
+    recent = [(m, v) for m, v in series if m > last - 6]
+    n = len(recent)
+    mx = sum(m for m, _ in recent) / n
+    my = sum(v for _, v in recent) / n
+    sxx = sum((m - mx) ** 2 for m, _ in recent)
+    if sxx == 0:
+        trend = avg3
+    else:
+        slope = sum((m - mx) * (v - my) for m, v in recent) / sxx
+        trend = max(0.0, my + slope * (last + 1 - mx))
+    return last + 1, round(avg3, 2), round(trend, 2), len(series)
+
+
+def test_spend_forecast_against_brute_force(spark):
+    from cardspend.operators.insights import spend_forecast
+
+    # Made-up monthly purchases per holder: (year, month) -> amount.
+    plans = {
+        "HOLDER A": {(2024, 10): 100.0, (2024, 11): 120.0, (2025, 1): 90.0, (2025, 2): 150.0},
+        "HOLDER B": {(2025, 3): 40.0},
+        "HOLDER C": {(2024, 1): 10.0, (2024, 2): 20.0, (2024, 3): 30.0, (2024, 4): 40.0, (2024, 5): 50.0,
+                     (2024, 6): 60.0, (2024, 7): 5.0},
+    }
+    dates, facts, holders = [], [], []
+    for h, (name, plan) in enumerate(sorted(plans.items()), 1):
+        holders.append((h, name, f"{h:04d}"))
+        for (y, m), amount in plan.items():
+            did = len(dates) + 1
+            dates.append((did, dt.date(y, m, 5), y, m))
+            # two purchases per month that add up to the month's amount, plus a credit that must not count
+            facts += [(len(facts) + 1, h, did, Decimal(str(amount / 2))), (len(facts) + 2, h, did, Decimal(str(amount / 2))),
+                      (len(facts) + 3, h, did, Decimal("-7.00"))]
+    star = Star(
+        dim_date=spark.createDataFrame(dates, "date_id bigint, purchase_date date, year int, month int"),
+        dim_holder=spark.createDataFrame(holders, "holder_id bigint, holder_name string, card_last4 string"),
+        dim_category=spark.createDataFrame([(1, "X")], "category_id bigint, category_name string"),
+        dim_merchant=spark.createDataFrame([(1, "LOJA")], "merchant_id bigint, merchant_name string"),
+        fact_transaction=spark.createDataFrame(
+            [(t, h, d, 1, 1, a) for t, h, d, a in facts],
+            "transaction_id bigint, holder_id bigint, date_id bigint, category_id bigint, merchant_id bigint, amount_brl decimal(18,2)",
+        ),
+    )
+    got = {r.holder_name: r for r in spend_forecast(star).collect()}
+    for name, plan in plans.items():
+        history = {y * 12 + m - 1: v for (y, m), v in plan.items()}
+        nxt, avg3, trend, months = brute_force_forecast(history)
+        r = got[name]
+        assert (r.forecast_year, r.forecast_month) == (nxt // 12, nxt % 12 + 1)
+        assert float(r.moving_average) == avg3 and r.history_months == months
+        assert abs(float(r.trend_forecast) - trend) <= 0.011

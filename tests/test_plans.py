@@ -26,3 +26,14 @@ def test_purchase_filter_reaches_the_scan(spark, small_dir):
 def test_cleaning_has_no_python(spark, small_dir):
     text = plan_text(jobs.clean_statement_lines(spark, small_dir))
     assert "Python" not in text
+
+
+def test_fact_numbering_window_is_partitioned(spark, small_dir):
+    from cardspend.operators.star import build_fact
+
+    p = prepared(spark, small_dir)
+    dims = {k: v for k, v in p.star.tables().items() if k != "fact_transaction"}
+    text = plan_text(build_fact(p.clean, dims))
+    numbering = [line for line in text.splitlines() if "row_number()" in line]
+    assert numbering and all("windowspecdefinition(_file" in line for line in numbering)
+    assert "Python" not in text

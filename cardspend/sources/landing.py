@@ -159,7 +159,12 @@ def fields_by_header(fields: Column, names: Column) -> list[Column]:
     return out
 
 
-def kept_lines(landing: Landing, classified: DataFrame | None = None) -> DataFrame:
+def kept_lines(
+    landing: Landing,
+    classified: DataFrame | None = None,
+    on_bad_lines: str = "drop",
+    na_values: tuple[str, ...] = (),
+) -> DataFrame:
     """Lines of loadable files, each (source_file, line_no) once, with the
     nine named fields as delivered (empty text as null).
 
@@ -169,7 +174,15 @@ def kept_lines(landing: Landing, classified: DataFrame | None = None) -> DataFra
     header is rejected. The file's account, closing date and arrival time
     travel with each line. ``classified`` is an already computed
     ``classify_files`` result.
+
+    ``on_bad_lines="fail"`` raises ``ValueError`` instead of dropping lines
+    whose field count differs from their header (this runs one counting
+    job). Only empty fields are missing by default, since texts such as
+    ``NA`` may be real values; ``na_values`` names more texts to read as
+    missing.
     """
+    if on_bad_lines not in ("drop", "fail"):
+        raise ValueError("on_bad_lines must be 'drop' or 'fail'")
     if classified is None:
         classified = classify_files(landing.files, landing.lines)
     files = classified.where(F.col("status").isin(*LOADABLE_STATUSES)).select(
@@ -189,9 +202,17 @@ def kept_lines(landing: Landing, classified: DataFrame | None = None) -> DataFra
         "source_file", "line_no", *RAW_FIELDS, csv_field_count("raw_line").alias("_fields")
     ).distinct()
     joined = small_side_join(lines, files, "source_file", "inner")
+    if on_bad_lines == "fail":
+        bad = joined.where(F.col("_fields") != F.col("_header_fields")).select("source_file", "line_no")
+        first = bad.limit(1).collect()
+        if first:
+            raise ValueError(
+                f"line {first[0].line_no} of {first[0].source_file} has a field count different from its header"
+            )
     checked = joined.where(F.col("_fields") == F.col("_header_fields"))
+    missing = ("", *na_values)
     cols = [F.col("source_file"), F.col("line_no")]
-    cols += [F.nullif(F.col(f), F.lit("")).alias(f) for f in RAW_FIELDS]
+    cols += [F.when(~F.col(f).isin(*missing), F.col(f)).alias(f) for f in RAW_FIELDS]
     cols += [F.col("account_id"), F.col("closing_date"), F.col("received_at")]
     return checked.select(*cols)
 

@@ -15,16 +15,24 @@ FIELDS = ["purchase_date", "holder_name", "card_last4", "category_name", "mercha
 
 
 def landing(spark, lines, header=HEADER, name="conta_1/Fatura_2025-01-10.csv"):
+    """A one-file landing; every line is kept as delivered, its fields
+    split by the file's header when the count matches and padded otherwise,
+    so lines with a wrong field count reach the load."""
     files = spark.createDataFrame(
         [(name, 1, dt.date(2025, 1, 10), dt.datetime(2025, 1, 12), header)],
         "source_file string, account_id bigint, closing_date date, received_at timestamp_ntz, header_text string",
     )
-    rows = []
-    for i, raw in enumerate(lines, 1):
-        rows.append((name, i, raw))
-    df = spark.createDataFrame(rows, "source_file string, line_no int, raw_line string")
+    df = spark.createDataFrame([(name, i, raw) for i, raw in enumerate(lines, 1)], "source_file string, line_no int, raw_line string")
     split = parse_raw_lines(df.join(files.select("source_file", "header_text"), "source_file"), "header_text")
-    return Landing(files=files, lines=split.select("source_file", "line_no", *FIELDS, "raw_line"))
+    good = {r.line_no for r in split.select("line_no").collect()}
+    padded = [
+        (name, i, *(raw.split(";") + [None] * 9)[:9], raw) for i, raw in enumerate(lines, 1) if i not in good
+    ]
+    schema = "source_file string, line_no int, " + ", ".join(f"{f} string" for f in FIELDS) + ", raw_line string"
+    rows = split.select("source_file", "line_no", *FIELDS, "raw_line")
+    if padded:
+        rows = rows.unionByName(spark.createDataFrame(padded, schema))
+    return Landing(files=files, lines=rows)
 
 
 def test_doubled_quotes_and_semicolons_in_descriptors(spark):
@@ -57,3 +65,14 @@ def test_no_credits_and_no_purchases(spark):
 def test_lines_with_a_wrong_field_count_are_rejected(spark):
     land = landing(spark, ["05/01/2025;ANA;0001;Lazer;LOJA;Única;0;0;10.00", "05/01/2025;ANA;0001;Lazer;LOJA;0;10.00"])
     assert [r.line_no for r in kept_lines(land).collect()] == [1]
+
+
+def test_bad_lines_can_fail_the_load_and_na_values_are_opt_in(spark):
+    import pytest
+
+    lines = ["05/01/2025;NA;0001;Lazer;LOJA;Única;0;0;10.00", "05/01/2025;ANA;0001;Lazer;LOJA;0;10.00"]
+    land = landing(spark, lines)
+    with pytest.raises(ValueError):
+        kept_lines(land, on_bad_lines="fail")
+    assert kept_lines(land).first().holder_name == "NA"
+    assert kept_lines(land, na_values=("NA",)).first().holder_name is None

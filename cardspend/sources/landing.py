@@ -221,13 +221,13 @@ def parse_raw_lines(lines: DataFrame, header_text: str = "header_text") -> DataF
     """Split ``raw_line`` into the nine named fields under each line's header.
 
     For lines that arrive as text only (see ``cardspend.sources.csv_files``):
-    the header decides which field is which, a column the header lacks is
-    null, and lines whose field count differs from the header's are dropped.
+    the header decides which field is which and a column the header lacks
+    is null. Lines whose field count differs from the header's are kept
+    with ``raw_line``, so that ``kept_lines`` rejects them, or fails.
     """
     parsed = lines.withColumn("_fields", split_csv_fields("raw_line")).withColumn(
         "_names", header_names(header_text)
     )
-    parsed = parsed.where(F.size("_fields") == F.size("_names"))
     keep = [c for c in lines.columns if c not in RAW_FIELDS and c != header_text]
     return parsed.select(*keep, *fields_by_header(F.col("_fields"), F.col("_names")))
 

@@ -63,23 +63,33 @@ def winning_files(files: DataFrame) -> DataFrame:
     )
 
 
-def merge_restatements(current: DataFrame | None, arriving: DataFrame) -> DataFrame:
+def merge_restatements(
+    current: tuple[DataFrame, DataFrame] | None, arriving_files: DataFrame, arriving_lines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """Upsert corrected statements.
 
-    ``current`` and ``arriving`` hold cleaned lines with ``account_id``,
-    ``closing_date``, ``received_at`` and ``source_file``. The result keeps,
-    for each statement, only the lines of the latest received file (ties to
-    the greater file name). It depends only on the set of files seen, so
-    merging the same files again, or in another order, changes nothing.
+    The state is (files seen, lines kept). Files carry ``account_id``,
+    ``closing_date``, ``received_at`` and ``source_file``; lines carry the
+    same keys and their cleaned fields. After the merge each statement keeps
+    only the lines of its latest received file (ties to the greater name),
+    even when that file has no lines. The state depends only on the set of
+    files seen, so merging files again, or in another order, changes
+    nothing.
     """
-    lines = arriving if current is None else current.unionByName(arriving)
+    keys = [*STATEMENT, "received_at", "source_file"]
+    files = arriving_files.select(*keys)
+    lines = arriving_lines
+    if current is not None:
+        files = current[0].unionByName(files)
+        lines = current[1].unionByName(lines)
+    files = files.distinct()
     lines = lines.dropDuplicates(["source_file", "line_no"])
     winners = (
-        lines.groupBy(*STATEMENT)
+        files.groupBy(*STATEMENT)
         .agg(F.max(F.struct("received_at", "source_file")).alias("best"))
         .select(*STATEMENT, F.col("best.source_file").alias("source_file"))
     )
-    return lines.join(winners, [*STATEMENT, "source_file"], "left_semi")
+    return files, lines.join(winners, [*STATEMENT, "source_file"], "left_semi")
 
 
 def restatement_merge(files: DataFrame, clean: DataFrame) -> DataFrame:

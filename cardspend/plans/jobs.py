@@ -17,7 +17,7 @@ from cardspend.operators import star as star_ops
 from cardspend.operators.keys import with_dense_line_key
 from cardspend.plans import incremental, load
 from cardspend.plans.load import prepared
-from cardspend.session import scratch_path
+from cardspend.session import materialize, scratch_path
 from cardspend.sources import landing as src
 from cardspend.sources import warehouse
 from cardspend.sources.schema import RAW_FIELDS
@@ -348,9 +348,30 @@ def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the latest file of every statement."""
+    """Lines of the latest file of every statement, merged batch by batch
+    as files arrive (one half-year of arrivals per batch)."""
     p = prepared(spark, folder)
-    return statements.restatement_merge(p.files, p.clean)
+    files = statements.loadable(p.files)
+    period = F.year("received_at") * 10 + F.when(F.month("received_at") <= 6, 1).otherwise(2)
+    periods = [r[0] for r in files.select(period.alias("_p")).distinct().orderBy("_p").collect()]
+    state = None
+    for value in periods:
+        batch_files = files.where(period == value)
+        batch_lines = p.clean.join(batch_files.select("source_file"), "source_file", "left_semi")
+        seen, kept = statements.merge_restatements(state, batch_files, batch_lines)
+        state = (materialize(seen, "merge_files"), materialize(kept, "merge_lines"))
+    return state[1].select(
+        "account_id",
+        "closing_date",
+        "source_file",
+        "line_no",
+        "purchase_date",
+        "holder_name",
+        "card_last4",
+        "category_name",
+        "merchant_name",
+        "amount_brl",
+    )
 
 
 def out_of_order_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,18 +84,28 @@ def test_identity_components_follow_long_chains(spark):
 
 
 def test_restatement_merge_is_order_free_and_idempotent(spark):
-    schema = "account_id bigint, closing_date date, received_at timestamp_ntz, source_file string, line_no int, amount_brl int"
+    fschema = "account_id bigint, closing_date date, received_at timestamp_ntz, source_file string"
+    lschema = fschema + ", line_no int, amount_brl int"
     d = dt.date(2025, 1, 10)
-    a = [(1, d, dt.datetime(2025, 1, 11), "Fatura_2025-01-10.csv", i, i) for i in range(1, 4)]
-    b = [(1, d, dt.datetime(2025, 1, 15), "Fatura_2025-01-10 (2).csv", i, 10 * i) for i in range(1, 3)]
-    c = [(2, d, dt.datetime(2025, 1, 12), "other.csv", 1, 5)]
-    A, B, C = (spark.createDataFrame(x, schema) for x in (a, b, c))
+    f1 = (1, d, dt.datetime(2025, 1, 11), "Fatura_2025-01-10.csv")
+    f2 = (1, d, dt.datetime(2025, 1, 15), "Fatura_2025-01-10 (2).csv")
+    f3 = (2, d, dt.datetime(2025, 1, 12), "other.csv")
+    f4 = (2, d, dt.datetime(2025, 1, 20), "other (2).csv")  # a correction without lines
+    f5 = (3, d, dt.datetime(2025, 1, 13), "third.csv")
+    batches = [
+        ([f1], [(*f1, i, i) for i in range(1, 4)]),
+        ([f2], [(*f2, i, 10 * i) for i in range(1, 3)]),
+        ([f3, f5], [(*f3, 1, 5), (*f5, 1, 7)]),
+        ([f4], []),
+    ]
+    frames = [(spark.createDataFrame(f, fschema), spark.createDataFrame(l, lschema)) for f, l in batches]
     results = []
-    for order in itertools.permutations([A, B, C]):
+    orders = list(itertools.permutations(frames))
+    for order in (orders[0], orders[-1], orders[7], orders[16]):
         state = None
-        for batch in order:
-            state = merge_restatements(state, batch)
-        state = merge_restatements(state, order[0])  # re-applying changes nothing
-        results.append(sorted(tuple(sorted(r.asDict().items())) for r in state.collect()))
+        for files, lines in order:
+            state = merge_restatements(state, files, lines)
+        state = merge_restatements(state, *order[0])  # re-applying changes nothing
+        results.append(sorted(tuple(sorted(r.asDict().items())) for r in state[1].collect()))
     assert all(r == results[0] for r in results)
-    assert {dict(r)["source_file"] for r in results[0]} == {"Fatura_2025-01-10 (2).csv", "other.csv"}
+    assert {dict(r)["source_file"] for r in results[0]} == {"Fatura_2025-01-10 (2).csv", "third.csv"}

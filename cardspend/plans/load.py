@@ -55,7 +55,8 @@ _LOCK = threading.Lock()
 
 def prepared(spark: SparkSession, folder: str) -> PreparedLoad:
     """The prepared load of ``folder`` for this session, built on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    local = "://" not in folder and not folder.startswith("file:")
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder) if local else folder.rstrip("/"))
     with _LOCK:
         hit = _CACHE.get(key)
         if hit is None:

@@ -62,7 +62,7 @@ def approx_top_merchants(star: Star, share: float = HEAVY_HITTER_SHARE) -> DataF
     make and leaves no estimate error.
     """
     counts = _purchases(star).groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n"))
-    everything = _purchases(star).agg(F.count(F.lit(1))).scalar()
+    everything = counts.agg(F.sum("n")).scalar()
     heavy = counts.where(F.col("n") >= F.lit(share) * everything)
     named = small_side_join(heavy, star.dim_merchant, "merchant_id", "inner")
     return named.select("merchant_name", F.col("n").cast("double").alias("purchases"))

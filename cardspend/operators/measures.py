@@ -160,7 +160,7 @@ def dash_holder_share(star: Star) -> DataFrame:
     cells = evaluate(star, ["holder_name"], measures=("total_spend",)).where(
         F.col("total_spend").isNotNull()
     )
-    whole = star.fact_transaction.agg(M.total_spend()).scalar()
+    whole = cells.agg(F.sum("total_spend")).scalar()
     return cells.select(
         "holder_name", "total_spend", share_of(F.col("total_spend"), whole).alias("share")
     ).orderBy(F.desc("total_spend"), F.asc("holder_name"))

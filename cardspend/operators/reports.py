@@ -115,9 +115,10 @@ def top_categories(star: Star, n: int = TOP_N) -> DataFrame:
     percent of all purchases (over every category, not only the top)."""
     agg = _partial(purchases(star), ["category_id"])
     agg = small_side_join(agg, star.dim_category, "category_id", "inner")
-    # The grand total is a scalar subquery, evaluated once with a map-side
-    # partial sum; no window pulls every category into one partition.
-    grand = purchases(star).agg(F.sum("amount_brl")).scalar()
+    # The grand total is a scalar subquery over the per-category aggregate
+    # (no second pass over the fact, and no window pulling every category
+    # into one partition).
+    grand = agg.agg(F.sum("s")).scalar()
     agg = agg.withColumn("grand", grand)
     return (
         agg.select(

@@ -28,7 +28,8 @@ def _star(spark: SparkSession, folder: str):
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
-    return src.kept_lines(src.read_landing(spark, folder))
+    """Kept lines with their delivered fields, stored once per session."""
+    return prepared(spark, folder).raw()
 
 
 # ---- extraction -----------------------------------------------------------
@@ -42,12 +43,15 @@ def validate_statement_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_statements(spark: SparkSession, folder: str) -> DataFrame:
     """All-string fields of every kept line; fails when no statement file was delivered."""
-    return src.scan_statements(src.read_landing(spark, folder))
+    src.require_statement_files(src.read_landing(spark, folder).files)
+    return _kept(spark, folder).select("source_file", "line_no", *RAW_FIELDS)
 
 
 def source_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """File path, file name, account and line number of every kept line."""
-    return src.source_lineage(src.read_landing(spark, folder))
+    return _kept(spark, folder).select(
+        "source_file", src.file_name("source_file").alias("file_name"), "account_id", "line_no"
+    )
 
 
 def union_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,10 +330,6 @@ def _raw_all(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _raw_kept(spark: SparkSession, folder: str) -> DataFrame:
-    return prepared(spark, folder).raw()
-
-
 def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Line count, purchases, credits and balance per statement file."""
     p = prepared(spark, folder)
@@ -344,7 +344,7 @@ def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
 def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Lines added and removed by each corrected statement."""
     p = prepared(spark, folder)
-    return statements.restatement_diff(p.files, _raw_kept(spark, folder))
+    return statements.restatement_diff(p.files, _kept(spark, folder))
 
 
 def restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,7 +395,7 @@ def installment_commitments(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every field the cleaning had to replace, per line and reason."""
-    return quality.quarantine_bad_lines(_raw_kept(spark, folder))
+    return quality.quarantine_bad_lines(_kept(spark, folder))
 
 
 def match_cards_to_registry(spark: SparkSession, folder: str) -> DataFrame:

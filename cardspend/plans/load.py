@@ -32,8 +32,8 @@ class PreparedLoad:
     _stored: dict = field(default_factory=dict, compare=False, repr=False)
 
     def raw(self) -> DataFrame:
-        """The kept lines with their fields as delivered, stored on first use
-        for the jobs that compare raw text."""
+        """The kept lines with their fields as delivered, as stored by the
+        load."""
         if "raw" not in self._stored:
             self._stored["raw"] = materialize(kept_lines(self.landing, classified=self.files), "raw_lines")
         return self._stored["raw"]
@@ -43,10 +43,12 @@ def prepare_load(landing: Landing, partitions: int | None = None) -> PreparedLoa
     """Validate, extract, clean and build the star from a landing."""
     require_statement_files(landing.files)
     files = materialize(classify_files(landing.files, landing.lines))
-    raw = kept_lines(landing, classified=files)
+    # The kept lines are stored as delivered once: the cleaning reads them,
+    # and so do the jobs that compare raw text, without a second dedup pass.
+    raw = materialize(kept_lines(landing, classified=files), "raw_lines")
     clean = clean_statement_lines(raw, keep=LINEAGE)
     star, staged = build_star(clean, partitions)
-    return PreparedLoad(landing=landing, files=files, clean=staged, star=star)
+    return PreparedLoad(landing=landing, files=files, clean=staged, star=star, _stored={"raw": raw})
 
 
 _CACHE: dict[tuple[str, str], PreparedLoad] = {}

@@ -63,16 +63,30 @@ def winning_files(files: DataFrame) -> DataFrame:
     )
 
 
+def merged_view(files_seen: DataFrame, lines: DataFrame) -> DataFrame:
+    """The current merged fact: each statement keeps only the lines of its
+    latest received file (ties to the greater name), even when that file
+    has no lines. ``lines`` may hold lines appended more than once."""
+    winners = (
+        files_seen.groupBy(*STATEMENT)
+        .agg(F.max(F.struct("received_at", "source_file")).alias("best"))
+        .select(*STATEMENT, F.col("best.source_file").alias("source_file"))
+    )
+    unique = lines.dropDuplicates(["source_file", "line_no"])
+    return small_side_join(unique, winners, [*STATEMENT, "source_file"], "left_semi")
+
+
 def merge_restatements(
     current: tuple[DataFrame, DataFrame] | None, arriving_files: DataFrame, arriving_lines: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert corrected statements.
 
-    The state is (files seen, lines kept). Files carry ``account_id``,
+    The state is (files seen, lines received). Files carry ``account_id``,
     ``closing_date``, ``received_at`` and ``source_file``; lines carry the
-    same keys and their cleaned fields. After the merge each statement keeps
-    only the lines of its latest received file (ties to the greater name),
-    even when that file has no lines. The state depends only on the set of
+    same keys and their cleaned fields. Merging appends the arriving lines
+    and files; ``merged_view`` of the state keeps, per statement, only the
+    lines of its latest file, so lines of superseded files drop out without
+    rewriting the lines already stored. The view depends only on the set of
     files seen, so merging files again, or in another order, changes
     nothing.
     """
@@ -82,14 +96,7 @@ def merge_restatements(
     if current is not None:
         files = current[0].unionByName(files)
         lines = current[1].unionByName(lines)
-    files = files.distinct()
-    lines = lines.dropDuplicates(["source_file", "line_no"])
-    winners = (
-        files.groupBy(*STATEMENT)
-        .agg(F.max(F.struct("received_at", "source_file")).alias("best"))
-        .select(*STATEMENT, F.col("best.source_file").alias("source_file"))
-    )
-    return files, lines.join(winners, [*STATEMENT, "source_file"], "left_semi")
+    return files.distinct(), lines
 
 
 def restatement_merge(files: DataFrame, clean: DataFrame) -> DataFrame:

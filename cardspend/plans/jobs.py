@@ -349,18 +349,26 @@ def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the latest file of every statement, merged batch by batch
-    as files arrive (one half-year of arrivals per batch)."""
+    as files arrive (one half-year of arrivals per batch).
+
+    Each batch appends its lines to the stored state and rewrites only the
+    list of files seen (one row per file); the merged fact is the view of
+    that state in which every statement keeps its latest file's lines.
+    """
     p = prepared(spark, folder)
-    files = statements.loadable(p.files)
+    files = statements.loadable(p.files).select("account_id", "closing_date", "received_at", "source_file")
     period = F.year("received_at") * 10 + F.when(F.month("received_at") <= 6, 1).otherwise(2)
     periods = [r[0] for r in files.select(period.alias("_p")).distinct().orderBy("_p").collect()]
-    state = None
+    location = scratch_path(spark, "restatements")
+    seen = None
     for value in periods:
         batch_files = files.where(period == value)
         batch_lines = p.clean.join(batch_files.select("source_file"), "source_file", "left_semi")
-        seen, kept = statements.merge_restatements(state, batch_files, batch_lines)
-        state = (materialize(seen, "merge_files"), materialize(kept, "merge_lines"))
-    return state[1].select(
+        batch_lines.write.mode("append").parquet(f"{location}/lines")
+        merged_files = batch_files if seen is None else seen.unionByName(batch_files)
+        seen = materialize(merged_files.distinct(), "merge_files")
+    merged = statements.merged_view(seen, spark.read.parquet(f"{location}/lines"))
+    return merged.select(
         "account_id",
         "closing_date",
         "source_file",

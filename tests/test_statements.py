@@ -9,7 +9,7 @@ import pytest
 
 from cardspend.operators import keys
 from cardspend.operators.identity import holder_identity_components
-from cardspend.operators.statements import merge_restatements, out_of_order_files
+from cardspend.operators.statements import merge_restatements, merged_view, out_of_order_files
 
 
 @pytest.mark.parametrize("single_task_rows", [None, 0])
@@ -106,6 +106,7 @@ def test_restatement_merge_is_order_free_and_idempotent(spark):
         for files, lines in order:
             state = merge_restatements(state, files, lines)
         state = merge_restatements(state, *order[0])  # re-applying changes nothing
-        results.append(sorted(tuple(sorted(r.asDict().items())) for r in state[1].collect()))
+        view = merged_view(*state)
+        results.append(sorted(tuple(sorted(r.asDict().items())) for r in view.collect()))
     assert all(r == results[0] for r in results)
     assert {dict(r)["source_file"] for r in results[0]} == {"Fatura_2025-01-10 (2).csv", "third.csv"}

@@ -59,16 +59,19 @@ def overall_kpis(star: Star) -> DataFrame:
     categories and credits."""
     f = star.fact_transaction
     v = F.col("amount_brl")
+    # Each distinct count is its own scalar subquery over one pruned column;
+    # two distinct counts in one aggregate would triple every fact row
+    # (Spark expands the input once per distinct group) before aggregating.
+    cards = f.agg(F.count_distinct("holder_id")).scalar()
+    categories = f.agg(F.count_distinct("category_id")).scalar()
     agg = f.agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(v).alias("net"),
         F.max(v).alias("max_amount"),
         F.min(v).alias("min_amount"),
-        F.count_distinct("holder_id").alias("cards"),
-        F.count_distinct("category_id").alias("categories"),
         F.count_if(v < 0).alias("refunds"),
         F.sum(F.when(v < 0, v)).alias("refund_total"),
-    )
+    ).withColumns({"cards": cards, "categories": categories})
     return agg.select(
         F.col("transactions").cast("bigint"),
         _money("net").alias("net_total"),

@@ -59,9 +59,10 @@ def overall_kpis(star: Star) -> DataFrame:
     categories and credits."""
     f = star.fact_transaction
     v = F.col("amount_brl")
-    # Each distinct count is its own scalar subquery over one pruned column;
-    # two distinct counts in one aggregate would triple every fact row
-    # (Spark expands the input once per distinct group) before aggregating.
+    # The distinct counts are scalar subqueries that read only the two id
+    # columns (the optimiser merges them into one pass); inside the main
+    # aggregate they would make Spark expand every fact row, with all of its
+    # aggregated columns, three times before the partial aggregation.
     cards = f.agg(F.count_distinct("holder_id")).scalar()
     categories = f.agg(F.count_distinct("category_id")).scalar()
     agg = f.agg(

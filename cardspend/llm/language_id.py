@@ -207,7 +207,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, id_column: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if models.key not in _TABLES:
             _TABLES.clear()
-            _TABLES[models.key] = WordTable(models.word_rows, np.float32, limit=600_000)
+            _TABLES[models.key] = WordTable(models.word_rows, np.float32, limit=400_000)
         names = np.array([*models.languages, UNKNOWN], object)
         for batch in batches:
             data, offsets = utf8(batch.column(1))

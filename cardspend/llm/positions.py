@@ -11,7 +11,8 @@ def with_position(rows: DataFrame, group: list[str], id_column: str, name: str,
 
     A hash of the id spreads a group over ``cells`` cells. Cells are counted
     first, so each knows where it starts, and only a cell is ever sorted in
-    one place: one group may hold any share of the rows. ``id_column`` is
+    one place: one group may hold any share of the rows. These starts go to
+    all executors: the number of groups must be bounded. ``id_column`` is
     unique; ``rows`` should be stored, as it is read twice.
     """
     cell = F.pmod(F.xxhash64(id_column), F.lit(cells)).cast("int")
@@ -21,4 +22,4 @@ def with_position(rows: DataFrame, group: list[str], id_column: str, name: str,
     starts = starts.select(*group, "_cell", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     inside = Window.partitionBy(*group, "_cell").orderBy(id_column)
     numbered = rows.withColumn("_row", F.row_number().over(inside) - 1)
-    return numbered.join(starts, [*group, "_cell"]).withColumn(name, F.col("_start") + F.col("_row")).drop("_cell", "_row", "_start")
+    return numbered.join(F.broadcast(starts), [*group, "_cell"]).withColumn(name, F.col("_start") + F.col("_row")).drop("_cell", "_row", "_start")

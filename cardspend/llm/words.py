@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -32,7 +32,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64, kept for the next call."""
     known = _POWERS.get(base)
     if known is None or len(known) < n:
-        size = 1 << max(CHUNK_BYTES.bit_length(), int(n).bit_length())
+        size = 1 << max(CHUNK_BYTES, int(n)).bit_length()
         known = np.full(size, base, dtype=np.uint64)
         known[0] = 1
         np.cumprod(known, out=known)
@@ -146,7 +146,7 @@ class WordTable:
     starts afresh, which bounds its memory and changes no result.
     """
 
-    def __init__(self, make: Callable[[list[bytes]], list], dtype: type, limit: int = 400_000) -> None:
+    def __init__(self, make: Callable[[list[bytes]], list], dtype: type, limit: int = 250_000) -> None:
         self.make, self.dtype, self.limit = make, dtype, limit
         self._clear()
 

@@ -154,8 +154,9 @@ def restatement_diff(files: DataFrame, raw: DataFrame) -> DataFrame:
     return diff.select(*STATEMENT, "old_file", "new_file", *RAW_FIELDS, "delta")
 
 
-# Bits of an epoch-day number covered by the dyadic ranges below (to 2149).
-_DAY_BITS = 17
+# Bits of a day number counted from year 1, up to year 9999.
+_DAY_BITS = 22
+_EPOCH_DAY = 719_162
 
 
 def out_of_order_files(files: DataFrame) -> DataFrame:
@@ -167,14 +168,14 @@ def out_of_order_files(files: DataFrame) -> DataFrame:
     one dyadic day range per level, each file asks the ranges that exactly
     cover the days after its own closing day, and a running count over
     arrival order within each (account, level, range) tells how many of the
-    range's files arrived first. Rows grow as n * 17, never n * n.
+    range's files arrived first. Rows grow as n * 22, never n * n.
     """
     base = files.select(
         "source_file",
         "account_id",
         "closing_date",
         "received_at",
-        F.unix_date("closing_date").alias("_day"),
+        (F.unix_date("closing_date") + _EPOCH_DAY).alias("_day"),
     )
     levels = F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS - 1))).alias("_level")
     leveled = base.select("*", levels)

@@ -51,20 +51,27 @@ def prepare_load(landing: Landing, partitions: int | None = None) -> PreparedLoa
     return PreparedLoad(landing=landing, files=files, clean=staged, star=star, _stored={"raw": raw})
 
 
-_CACHE: dict[tuple[str, str], PreparedLoad] = {}
+_CACHE: dict[tuple[str, str], tuple[list[tuple], PreparedLoad]] = {}
 _LOCK = threading.Lock()
 
 
+def landed_files(spark: SparkSession, folder: str) -> list[tuple]:
+    """Path, size and time of the landed tables' files, without reading them."""
+    tables = [f"{folder.rstrip('/')}/statement_{name}.parquet" for name in ("files", "lines")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+    return sorted(map(tuple, files.select("path", "length", "modificationTime").collect()))
+
+
 def prepared(spark: SparkSession, folder: str) -> PreparedLoad:
-    """The prepared load of ``folder`` for this session, built on first use."""
+    """The prepared load of ``folder`` for this session, built on first use and
+    again when other files have landed."""
     local = "://" not in folder and not folder.startswith("file:")
     key = (spark.sparkContext.applicationId, os.path.abspath(folder) if local else folder.rstrip("/"))
     with _LOCK:
-        hit = _CACHE.get(key)
-        if hit is None:
-            hit = prepare_load(read_landing(spark, folder))
-            _CACHE[key] = hit
-        return hit
+        landed = landed_files(spark, folder)
+        if key not in _CACHE or _CACHE[key][0] != landed:
+            _CACHE[key] = (landed, prepare_load(read_landing(spark, folder)))
+        return _CACHE[key][1]
 
 
 def load_star_full(spark: SparkSession, folder: str, location: str) -> tuple[PreparedLoad, "PublishedRun"]:
@@ -84,7 +91,7 @@ def load_star_full(spark: SparkSession, folder: str, location: str) -> tuple[Pre
     load = prepare_load(landing)
     run_id = new_run_id()
     base = location.rstrip("/")
-    raw = kept_lines(landing, classified=load.files)
+    raw = load.raw()
     quarantine_bad_lines(raw).write.parquet(f"{base}/quarantine/{run_id}")
     audit_extract(load.files, load.clean).write.parquet(f"{base}/extract_audit/{run_id}")
     run = write_warehouse(load.star, base, run_id)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ from cardspend.sources.schema import (
 
 # One CSV field after a separator or at the start of the line: either a
 # quoted field (inner quotes doubled) or an unquoted run up to the next ';'.
-CSV_FIELD_PATTERN = r'(?<=^|;)("(?:[^"]|"")*"|[^;]*)'
+# The quantifiers give nothing back, so fields of any length need no stack.
+CSV_FIELD_PATTERN = r'(?<=^|;)("[^"]*+(?:""[^"]*+)*+"|[^;]*+)'
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,9 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
     lines = spark.read.parquet(f"{folder}/statement_lines.parquet")
     try:
         cards = spark.read.parquet(f"{folder}/cards.parquet")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         cards = None
     return Landing(files=files, lines=lines, cards=cards)
 

@@ -6,19 +6,16 @@ Two layers, each an exactly-once stream with its own checkpoint:
    account, closing date, arrival time and header) are read as a file
    stream. Lines of files that are not statements, or whose header is bad,
    or whose field count does not match their header, are left out; repeats
-   of one (source_file, line_no) are dropped with state kept for the
-   watermark delay on arrival time; the rest are cleaned and appended to a
+   of one (source_file, line_no) are dropped however late they land; the rest are cleaned and appended to a
    Parquet table. The file sink's commit log makes the append exactly-once
    across restarts.
 2. **Downstream**: streams that read the ingested table (already free of
    repeats) keep the monthly spend series, per-statement totals and
    foreign-currency alerts up to date. Each has a single stateful step.
 
-Lateness: the watermark is on arrival time, so a file that lands months
-after its closing date is on time; a late line only updates its old month
-or statement. Arrival time only moves forward as files land, so new lines
-are never behind the watermark; only re-landed copies can be, and those
-are exactly the ones to drop.
+No line is ever too late: files may land in any order, and a late line only
+updates its old month or statement. What is known of earlier lines stays in the
+state store; on a cluster, use the RocksDB store, which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -50,8 +47,6 @@ LANDED_SCHEMA = T.StructType(
     ]
 )
 LINEAGE = ("account_id", "closing_date", "received_at")
-DEFAULT_DEDUP_DELAY = "7 days"
-EVENT_TIME = "_arrival"
 
 
 def read_landed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,27 +69,24 @@ def loadable_line(names_col: str = "header_text") -> F.Column:
     return good_name & good_header & (csv_field_count("raw_line") == F.size(names))
 
 
-def cleaned_lines(landed: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Kept, deduplicated and cleaned lines of a landed stream."""
+def cleaned_lines(landed: DataFrame) -> DataFrame:
+    """Kept and cleaned lines of a landed stream, each (file, line number) once.
+
+    Files may land in any order and at any delay, so the numbers of all lines
+    stay in the state store."""
     kept = landed.where(loadable_line()).select(
         "source_file",
         "line_no",
         *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_FIELDS],
         *LINEAGE,
     )
-    # Watermarks need a session-time timestamp; arrival times are stored
-    # without a zone, so the event time is their cast in the session zone.
-    timed = kept.withColumn(EVENT_TIME, F.col("received_at").cast("timestamp"))
-    unique = timed.withWatermark(EVENT_TIME, dedup_delay).dropDuplicatesWithinWatermark(["source_file", "line_no"])
-    return clean_statement_lines(unique, keep=LINEAGE)
+    return clean_statement_lines(kept.dropDuplicates(["source_file", "line_no"]), keep=LINEAGE)
 
 
-def start_ingest(
-    landed: DataFrame, target: str, checkpoint: str, dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True
-) -> StreamingQuery:
+def start_ingest(landed: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append cleaned lines to the Parquet table at ``target``."""
     writer = (
-        cleaned_lines(landed, dedup_delay)
+        cleaned_lines(landed)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -190,24 +182,16 @@ def start_foreign_alerts(ingested: DataFrame, target: str, checkpoint: str, avai
     return _trigger(writer, available_now).start(target)
 
 
-def start_statement_totals(
-    ingested: DataFrame,
-    target: str,
-    checkpoint: str,
-    state_delay: str = DEFAULT_DEDUP_DELAY,
-    available_now: bool = True,
-) -> StreamingQuery:
+def start_statement_totals(ingested: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep line count, purchase and credit totals and balance per file.
 
     Updated files are appended to a change log ``batch_id=<n>`` per batch;
-    the newest row of each file is its current figure. State for a file is
-    kept until the arrival-time watermark passes it.
+    the newest row of each file is its current figure. A file's
+    figures stay in the state store, so lines may come at any time.
     """
     v = F.col("amount_brl")
     totals = (
-        ingested.withColumn(EVENT_TIME, F.col("received_at").cast("timestamp"))
-        .withWatermark(EVENT_TIME, state_delay)
-        .groupBy("source_file", "account_id", "closing_date", "received_at", EVENT_TIME)
+        ingested.groupBy("source_file", "account_id", "closing_date", "received_at")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.when(v > 0, v)).alias("purchases_total"),

@@ -25,11 +25,13 @@ def test_canonical_merchant_folds_variants(spark):
         "MERCADO PRACA ALVORADA REF 000123",
         "PGT*MERCADO PRACA ALVORADA",
         "MERCADO, PRACA ALVORADA - FILIAL 2",
-        "MÉRCADO PRAÇA ALVORADA NORTE",
+        "MÉRCADO PRAÇA ALVORADA",
     ]
     df = spark.createDataFrame([(v,) for v in variants], "m string")
     got = {r.c for r in df.select(canonical_merchant("m").alias("c")).collect()}
     assert got == {"MERCADO PRACA ALVORADA"}
+    district = spark.range(1).select(canonical_merchant(F.lit("MERCADO PRACA ALVORADA NORTE"))).first()[0]
+    assert district == "MERCADO PRACA ALVORADA NORTE"  # another merchant
     other = spark.createDataFrame([("MERCADO PRACA BRASIL",)], "m string").select(canonical_merchant("m")).first()[0]
     assert other == "MERCADO PRACA BRASIL"
 
@@ -127,6 +129,7 @@ def test_spend_forecast_against_brute_force(spark):
     got = {r.holder_name: r for r in spend_forecast(star).collect()}
     for name, plan in plans.items():
         history = {y * 12 + m - 1: v for (y, m), v in plan.items()}
+        history.setdefault(2025 * 12 + 2, 0.0)  # the last month of all holders
         nxt, avg3, trend, months = brute_force_forecast(history)
         r = got[name]
         assert (r.forecast_year, r.forecast_month) == (nxt // 12, nxt % 12 + 1)

@@ -145,7 +145,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     """Documents that hold a benchmark item, or nearly: a row for each id and
     item_id with the best window's first word, its number of words and its
     similarity (weighted Jaccard of 5-word shingles, 0.8 or more). Upper and
-    lower case are the same.
+    lower case are the same. Of equally similar windows, the first counts.
 
     An item of fewer than five words is found only where it is a whole text.
     Null texts and items without words match nothing. Repeated rows each count.

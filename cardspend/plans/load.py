@@ -13,11 +13,13 @@ import os
 import threading
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardspend.operators.clean import clean_statement_lines
 from cardspend.operators.star import Star, build_star
 from cardspend.session import materialize
+from cardspend.sources.csv_files import read_statement_folder
 from cardspend.sources.landing import Landing, classify_files, kept_lines, read_landing, require_statement_files
 
 LINEAGE = ("account_id", "closing_date", "received_at")
@@ -39,6 +41,18 @@ class PreparedLoad:
         return self._stored["raw"]
 
 
+def open_landing(spark: SparkSession, folder: str) -> Landing:
+    """The landed tables of ``folder`` or, where it has none, the statement
+    files below it, whose numbered lines are stored once."""
+    try:
+        return read_landing(spark, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    landing = read_statement_folder(spark, folder)
+    return Landing(files=materialize(landing.files, "files"), lines=materialize(landing.lines, "lines"))
+
+
 def prepare_load(landing: Landing, partitions: int | None = None) -> PreparedLoad:
     """Validate, extract, clean and build the star from a landing."""
     require_statement_files(landing.files)
@@ -75,7 +89,8 @@ def prepared(spark: SparkSession, folder: str) -> PreparedLoad:
 
 
 def load_star_full(spark: SparkSession, folder: str, location: str) -> tuple[PreparedLoad, "PublishedRun"]:
-    """Full refresh from a landing folder into a warehouse location.
+    """Full refresh from a landing folder, or a folder of statement CSV
+    files, into a warehouse location.
 
     Fails when no delivered file is named like a statement; validates every
     header before reading lines; writes the quarantine list of replaced
@@ -87,8 +102,7 @@ def load_star_full(spark: SparkSession, folder: str, location: str) -> tuple[Pre
     from cardspend.operators.quality import quarantine_bad_lines
     from cardspend.sources.warehouse import new_run_id, read_run, write_warehouse
 
-    landing = read_landing(spark, folder)
-    load = prepare_load(landing)
+    load = prepare_load(open_landing(spark, folder))
     run_id = new_run_id()
     base = location.rstrip("/")
     raw = load.raw()

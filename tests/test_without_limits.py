@@ -11,6 +11,7 @@ from cardspend.operators.components import connected_components
 from cardspend.operators.identity import holder_identity_components
 from cardspend.operators.statements import out_of_order_files
 from cardspend.plans.incremental import IncrementalWarehouse
+from cardspend.plans.load import run_pipeline
 from cardspend.sources.csv_files import read_statement_folder
 from cardspend.sources.landing import split_csv_fields
 from cardspend.streaming import statements as st
@@ -53,6 +54,15 @@ def test_folders_of_any_depth_are_read(spark, tmp_path):
         read_statement_folder(spark, str(tmp_path), pattern="*.txt")
 
 
+def test_csv_files_become_a_warehouse(spark, tmp_path):
+    (tmp_path / "in" / "conta_7").mkdir(parents=True)
+    lines = ['01/05/2024;ANA;0001;Lazer;"LOJA; UM";Única;0;0;1.50', "02/05/2024;ANA;0001;-;PAGAMENTO;Única;0;0;-4.00"]
+    (tmp_path / "in" / "conta_7" / "Fatura_2024-05-10.csv").write_text("\n".join([HEADER, *lines]))
+    star = run_pipeline(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [float(r[0]) for r in star.fact_transaction.orderBy("transaction_id").select("amount_brl").collect()] == [1.5, -4.0]
+    assert {r[0] for r in star.dim_merchant.select("merchant_name").collect()} == {"LOJA; UM", "PAGAMENTO"}
+
+
 def test_unreadable_commit_log_is_an_error(spark, tmp_path):
     assert IncrementalWarehouse(spark, str(tmp_path))._committed() == []
     (tmp_path / "commits" / "b1").mkdir(parents=True)

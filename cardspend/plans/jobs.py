@@ -497,6 +497,11 @@ def category_model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return insights.category_model_accuracy(prepared(spark, folder).clean)
 
 
+def merchant_cluster_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per merchant, however its name is written."""
+    return insights.merchant_cluster_spend(_star(spark, folder))
+
+
 def merchant_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptor variants grouped into canonical merchants."""
     return insights.merchant_name_clusters(_star(spark, folder))

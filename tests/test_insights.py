@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cardspend.operators import insights
 from cardspend.operators.insights import (
     canonical_merchant,
     category_model_accuracy,
@@ -135,3 +136,19 @@ def test_spend_forecast_against_brute_force(spark):
         assert (r.forecast_year, r.forecast_month) == (nxt // 12, nxt % 12 + 1)
         assert float(r.moving_average) == avg3 and r.history_months == months
         assert abs(float(r.trend_forecast) - trend) <= 0.011
+
+
+def test_merchant_cluster_spend(spark, small_dir):
+    from cardspend.plans import jobs
+
+    found = jobs.merchant_cluster_spend(spark, small_dir)
+    total = jobs.measure_total_spend(spark, small_dir).first()[0]
+    assert found.agg(F.sum("total")).first()[0] == total
+    names = [(1, "PGT*Loja  Um - FILIAL 2 PARC 1/3"), (2, "loja um"), (3, "LOJA UM NORTE"), (4, "PGT*")]
+    star = Star(
+        dim_date=None, dim_holder=None, dim_category=None,
+        dim_merchant=spark.createDataFrame(names, "merchant_id long, merchant_name string"),
+        fact_transaction=spark.createDataFrame([(i, 2) for i, _ in names] + [(2, -9)], "merchant_id long, amount_brl int").withColumn("amount_brl", F.col("amount_brl").cast("decimal(18,2)")),
+    )
+    found = {tuple(r)[:3] for r in insights.merchant_cluster_spend(star).collect()}
+    assert found == {("LOJA UM", 2, 2), ("LOJA UM NORTE", 1, 1), ("PGT*", 1, 1)}

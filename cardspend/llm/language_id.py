@@ -141,11 +141,11 @@ class LanguageModels:
         bits[starts] = 0
         return np.add.reduceat(bits, starts, axis=0)
 
-    def word_rows(self, words: list[bytes]) -> list[np.ndarray]:
+    def word_rows(self, words: list[bytes]) -> np.ndarray:
         """For each word: characters, 1 if one of them is a letter, then the bits by language."""
         points, word = characters(words)
         letter = [float(any(map(str.isalpha, w.decode("utf-8", "replace")))) for w in words]
-        return list(np.column_stack([np.bincount(word) - 1, letter, self.bits(points, word)]).astype(np.float32))
+        return np.column_stack([np.bincount(word) - 1, letter, self.bits(points, word)]).astype(np.float32)
 
     def score(self, table: WordTable, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each document: characters, number of words with letters, bits a character by language."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -138,15 +139,26 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(codes[at]), at
 
 
+def flat(made: list | np.ndarray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all words one after another, and each word's count."""
+    if isinstance(made, np.ndarray):
+        return made.reshape(-1), np.full(len(made), made.shape[1])
+    sizes = np.fromiter(map(len, made), np.int64, len(made))
+    if made and isinstance(made[0], np.ndarray):
+        return np.concatenate(made), sizes
+    return np.fromiter(chain.from_iterable(made), dtype, int(sizes.sum())), sizes
+
+
 class WordTable:
     """Values worked out once for each distinct word that a worker meets.
 
-    ``make`` gets a list of distinct words as bytes and returns a list of
-    one-dimensional arrays, one per word. Beyond ``limit`` words the table
-    starts afresh, which bounds its memory and changes no result.
+    ``make`` gets a list of distinct words as bytes and returns a sequence of
+    values for each word, or a matrix with a row for each. Beyond ``limit``
+    words the table starts afresh, which bounds its memory and changes no
+    result.
     """
 
-    def __init__(self, make: Callable[[list[bytes]], list], dtype: type, limit: int = 250_000) -> None:
+    def __init__(self, make: Callable[[list[bytes]], list | np.ndarray], dtype: type, limit: int = 250_000) -> None:
         self.make, self.dtype, self.limit = make, dtype, limit
         self._clear()
 
@@ -159,16 +171,15 @@ class WordTable:
 
     def _add(self, codes: list[int], words: list[bytes]) -> None:
         made = self.make(words)
-        sizes = np.fromiter(map(len, made), np.int64, len(made))
-        first, total = len(self.rows), int(sizes.sum())
+        values, sizes = flat(made, self.dtype)
+        first, total = len(self.rows), len(values)
         while len(self.sizes) < first + len(made):
             self.sizes, self.starts = (np.concatenate([x, np.zeros_like(x)]) for x in (self.sizes, self.starts))
         while len(self.values) < self.used + total:
             self.values = np.concatenate([self.values, np.zeros_like(self.values)])
         self.sizes[first : first + len(made)] = sizes
         self.starts[first : first + len(made)] = self.used + np.cumsum(sizes) - sizes
-        if total:
-            self.values[self.used : self.used + total] = np.concatenate([np.asarray(x, self.dtype) for x in made])
+        self.values[self.used : self.used + total] = values
         self.used += total
         self.rows.update(zip(codes, range(first, first + len(made)), strict=True))
 

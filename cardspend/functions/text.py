@@ -38,7 +38,3 @@ def strip(c: Column | str) -> Column:
     without a regular expression.
     """
     return F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE))
-
-
-def empty_to_null(c: Column | str) -> Column:
-    return F.nullif(col_of(c), F.lit(""))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardspend.operators.star import Star
-from cardspend.plans.joins import small_side_join
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error bound is five
 # standard deviations away.
@@ -31,7 +30,7 @@ def approx_distinct_merchants(star: Star) -> DataFrame:
     """Estimated distinct merchants among each month's purchases; the null
     date forms its own row."""
     pairs = _purchases(star).select("date_id", "merchant_id").distinct()
-    dated = small_side_join(pairs, star.dim_date.select("date_id", "year", "month"), "date_id", "inner")
+    dated = pairs.join(star.dim_date.select("date_id", "year", "month"), "date_id")
     return dated.groupBy("year", "month").agg(
         F.approx_count_distinct("merchant_id", DISTINCT_RSD).cast("double").alias("distinct_merchants")
     )
@@ -45,7 +44,7 @@ def approx_ticket_quantiles(star: Star) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("purchases"),
         F.percentile_approx("amount_brl", [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"),
     )
-    named = small_side_join(agg, star.dim_category, "category_id", "inner")
+    named = agg.join(star.dim_category, "category_id")
     return named.select(
         "category_name",
         "purchases",
@@ -64,5 +63,5 @@ def approx_top_merchants(star: Star, share: float = HEAVY_HITTER_SHARE) -> DataF
     counts = _purchases(star).groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n"))
     everything = counts.agg(F.sum("n")).scalar()
     heavy = counts.where(F.col("n") >= F.lit(share) * everything)
-    named = small_side_join(heavy, star.dim_merchant, "merchant_id", "inner")
+    named = heavy.join(star.dim_merchant, "merchant_id")
     return named.select("merchant_name", F.col("n").cast("double").alias("purchases"))

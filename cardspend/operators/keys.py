@@ -16,20 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardspend.plans.joins import fits_broadcast, small_side_join
 from cardspend.session import materialize
 
 ORDER_ID = "_order_id"
 _POSITION_BITS = 33
-# Most rows one task may sort and number by itself. Inputs proven to be at
-# most this size take a single window; larger ones the range method.
-SINGLE_TASK_MAX_ROWS = 500_000
-
-
-def is_small(df: DataFrame) -> bool:
-    """True when ``df`` has at most ``SINGLE_TASK_MAX_ROWS`` rows (a bounded
-    count)."""
-    return fits_broadcast(df, SINGLE_TASK_MAX_ROWS)
 
 
 def default_partitions(df: DataFrame) -> int:
@@ -73,11 +63,8 @@ def with_dense_key(
     """Add ``name`` numbering the rows 1..N densely in ``order``.
 
     ``order`` must be a total order (no two rows equal on it) for the
-    numbering to be unique; ties are numbered in an arbitrary order. An
-    input proven small is numbered by one window in one task.
+    numbering to be unique; ties are numbered in an arbitrary order.
     """
-    if is_small(df):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return dense_from_order_id(range_ordered(df, order, partitions), name)
 
 
@@ -86,12 +73,8 @@ def exclusive_running_sum(df: DataFrame, order: list[Column], value: str, name:
     ``order`` (a total order), computed across range partitions.
 
     Within a partition a window runs over that partition's rows only; the
-    partition totals (one row per partition) supply the offsets. An input
-    proven small is summed by one window in one task.
+    partition totals (one row per partition) supply the offsets.
     """
-    if is_small(df):
-        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.coalesce(F.sum(value).over(before), F.lit(0)))
     ranged = range_ordered(df, order)
     part = F.shiftright(F.col(ORDER_ID), _POSITION_BITS).alias("_part")
     ranged = ranged.withColumn("_part", part)
@@ -130,7 +113,7 @@ def with_dense_line_key(
     )
     offsets = exclusive_running_sum(counts, [F.col("_file").asc(), F.col("_blk").asc()], "_rows", "_start")
     tagged = df.withColumn("_file", F.col(file_col)).withColumn("_blk", blk)
-    joined = small_side_join(tagged, offsets.select("_file", "_blk", "_start"), ["_file", "_blk"], "inner")
+    joined = tagged.join(offsets.select("_file", "_blk", "_start"), ["_file", "_blk"])
     inner = Window.partitionBy("_file", "_blk").orderBy(F.col(line_col).asc())
     return joined.withColumn(name, (F.col("_start") + F.row_number().over(inner)).cast("bigint")).drop(
         "_file", "_blk", "_start"

@@ -19,7 +19,6 @@ from cardspend.functions import measures as M
 from cardspend.functions.money import MONEY, average_amount, share_of
 from cardspend.operators.reports import SINGLE_PAYMENT
 from cardspend.operators.star import Star
-from cardspend.plans.joins import small_side_join
 
 # Which dimension each sliceable attribute lives in, with its id column.
 ATTRIBUTE_DIMENSION = {
@@ -100,7 +99,7 @@ def evaluate(
         for a in dim_attrs:
             if a in filters:
                 side = side.where(F.col(a).isin(*list(filters[a])))
-        out = small_side_join(out, side, id_col, "inner")
+        out = out.join(side, id_col)
     out = out.groupBy(*by).agg(*_combine())
     chosen = _measures_from_parts()
     return out.select(*by, *[chosen[m].alias(m) for m in measures])
@@ -178,3 +177,40 @@ def dash_single_vs_installment(star: Star) -> DataFrame:
     return agg.select(
         "payment_type", F.col("n").cast("bigint").alias("purchase_count"), F.col("s").cast(MONEY).alias("total_spend")
     ).orderBy(F.desc("total_spend"))
+
+
+def dash_overview_slicers(star: Star) -> DataFrame:
+    """KPI cards, category bars and monthly line for every setting of the
+    holder and year slicers, unset (null) included.
+
+    Purchases are summed per holder name, category and month first; each of
+    these few sums then counts for the settings and visuals that show it.
+    """
+    sums = _parts(star.fact_transaction.where(F.col("amount_brl") > 0), ["holder_id", "category_id", "date_id"])
+    cells = (
+        sums.join(star.dim_holder.select("holder_id", "holder_name"), "holder_id")
+        .join(star.dim_category, "category_id")
+        .join(star.dim_date.select("date_id", "year", "month"), "date_id")
+        .groupBy("holder_name", "category_name", "year", "month")
+        .agg(F.sum("_pos_sum").alias("s"), F.sum("_pos_n").alias("n"))
+    )
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("int")
+
+    def shown(visual: str, category: Column, year: Column, month: Column) -> Column:
+        return F.struct(F.lit(visual).alias("visual"), category.alias("category_name"), year.alias("year"), month.alias("month"))
+
+    visuals = F.array(
+        shown("kpi", text, number, number),
+        shown("category", F.col("category_name"), number, number),
+        shown("month", text, F.col("year"), F.col("month")),
+    )
+    years = F.when(F.col("year").isNull(), F.array(number)).otherwise(F.array(number, F.col("year")))
+    rows = (
+        cells.withColumn("holder_choice", F.explode(F.array(text, F.col("holder_name"))))
+        .withColumn("year_choice", F.explode(years))
+        .select("holder_choice", "year_choice", F.explode(visuals).alias("v"), "s", "n")
+        .select("v.*", "holder_choice", "year_choice", "s", "n")
+    )
+    keys = ["visual", "holder_choice", "year_choice", "category_name", "year", "month"]
+    out = rows.groupBy(*keys).agg(F.sum("s").cast(MONEY).alias("total_spend"), F.sum("n").alias("purchase_count"))
+    return out.withColumn("avg_ticket", average_amount(F.col("total_spend"), F.col("purchase_count")))

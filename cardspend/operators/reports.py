@@ -16,12 +16,13 @@ half away from zero to the cent from integer cents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardspend.functions.money import MONEY, average_amount, percent_of
 from cardspend.operators.star import Star
-from cardspend.plans.joins import small_side_join
 
 # Payment-type labels of the installment report: single payment, two to six
 # installments (with an en dash), seven or more.
@@ -51,7 +52,7 @@ def _money(c: Column | str) -> Column:
 
 
 def _with_date(agg: DataFrame, star: Star, *parts: str) -> DataFrame:
-    return small_side_join(agg, star.dim_date.select("date_id", *parts), "date_id", "inner")
+    return agg.join(star.dim_date.select("date_id", *parts), "date_id")
 
 
 def overall_kpis(star: Star) -> DataFrame:
@@ -89,7 +90,7 @@ def overall_kpis(star: Star) -> DataFrame:
 def spend_by_card(star: Star) -> DataFrame:
     """Purchases per holder name and card, largest total first."""
     agg = _partial(purchases(star), ["holder_id"])
-    out = small_side_join(agg, star.dim_holder, "holder_id", "inner")
+    out = agg.join(star.dim_holder, "holder_id")
     return out.select(
         "holder_name",
         "card_last4",
@@ -102,7 +103,7 @@ def spend_by_card(star: Star) -> DataFrame:
 def spend_by_holder_month(star: Star) -> DataFrame:
     """Monthly purchases per holder name over all of that name's cards."""
     agg = _partial(purchases(star), ["holder_id", "date_id"])
-    agg = small_side_join(agg, star.dim_holder.select("holder_id", "holder_name"), "holder_id", "inner")
+    agg = agg.join(star.dim_holder.select("holder_id", "holder_name"), "holder_id")
     agg = _with_date(agg, star, "year", "month")
     out = agg.groupBy("holder_name", "year", "month").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     return out.select(
@@ -118,7 +119,7 @@ def top_categories(star: Star, n: int = TOP_N) -> DataFrame:
     """The ``n`` categories with the largest purchase totals, with their
     percent of all purchases (over every category, not only the top)."""
     agg = _partial(purchases(star), ["category_id"])
-    agg = small_side_join(agg, star.dim_category, "category_id", "inner")
+    agg = agg.join(star.dim_category, "category_id")
     # The grand total is a scalar subquery over the per-category aggregate
     # (no second pass over the fact, and no window pulling every category
     # into one partition).
@@ -153,7 +154,7 @@ def monthly_spend(star: Star) -> DataFrame:
 def holder_comparison(star: Star) -> DataFrame:
     """Holder names compared over all their cards."""
     agg = _partial(purchases(star), ["holder_id"], with_extremes=True)
-    agg = small_side_join(agg, star.dim_holder.select("holder_id", "holder_name"), "holder_id", "inner")
+    agg = agg.join(star.dim_holder.select("holder_id", "holder_name"), "holder_id")
     out = agg.groupBy("holder_name").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("hi").alias("hi"), F.min("lo").alias("lo")
     )
@@ -170,7 +171,7 @@ def holder_comparison(star: Star) -> DataFrame:
 def top_merchants(star: Star, n: int = TOP_N) -> DataFrame:
     """The ``n`` merchants with the largest purchase totals."""
     agg = _partial(purchases(star), ["merchant_id"])
-    agg = small_side_join(agg, star.dim_merchant, "merchant_id", "inner")
+    agg = agg.join(star.dim_merchant, "merchant_id")
     return (
         agg.select(
             "merchant_name",
@@ -223,8 +224,8 @@ def refunds_by_holder_category(star: Star) -> DataFrame:
     """Credits (refunds and bill payments) per holder name and category,
     most negative first."""
     agg = _partial(credits(star), ["holder_id", "category_id"])
-    agg = small_side_join(agg, star.dim_holder.select("holder_id", "holder_name"), "holder_id", "inner")
-    agg = small_side_join(agg, star.dim_category, "category_id", "inner")
+    agg = agg.join(star.dim_holder.select("holder_id", "holder_name"), "holder_id")
+    agg = agg.join(star.dim_category, "category_id")
     out = agg.groupBy("holder_name", "category_name").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     return out.select(
         "holder_name",
@@ -238,9 +239,9 @@ def foreign_transactions(star: Star) -> DataFrame:
     """Every row charged in US dollars, whatever its BRL sign, largest BRL
     first; the rate is shown to four places."""
     f = star.fact_transaction.where(F.col("amount_usd") > 0)
-    out = small_side_join(f, star.dim_holder.select("holder_id", "holder_name"), "holder_id", "inner")
-    out = small_side_join(out, star.dim_merchant, "merchant_id", "inner")
-    out = small_side_join(out, star.dim_date.select("date_id", "purchase_date"), "date_id", "inner")
+    out = f.join(star.dim_holder.select("holder_id", "holder_name"), "holder_id")
+    out = out.join(star.dim_merchant, "merchant_id")
+    out = out.join(star.dim_date.select("date_id", "purchase_date"), "date_id")
     return out.select(
         "holder_name",
         "merchant_name",
@@ -264,7 +265,7 @@ def category_month_heatmap(star: Star) -> DataFrame:
     """Purchase totals per month and category in long form."""
     agg = _partial(purchases(star), ["date_id", "category_id"])
     agg = _with_date(agg, star, "year", "month")
-    agg = small_side_join(agg, star.dim_category, "category_id", "inner")
+    agg = agg.join(star.dim_category, "category_id")
     out = agg.groupBy("year", "month", "category_name").agg(F.sum("s").alias("s"))
     return out.select("year", "month", "category_name", _money("s").alias("total")).orderBy(
         F.asc_nulls_last("year"), F.asc_nulls_last("month"), F.desc("total"), F.asc("category_name")
@@ -275,8 +276,8 @@ def holder_category_rollup(star: Star) -> DataFrame:
     """Purchase totals per holder name and category, with a subtotal per
     holder name and a grand total, in one result."""
     agg = _partial(purchases(star), ["holder_id", "category_id"])
-    agg = small_side_join(agg, star.dim_holder.select("holder_id", "holder_name"), "holder_id", "inner")
-    agg = small_side_join(agg, star.dim_category, "category_id", "inner")
+    agg = agg.join(star.dim_holder.select("holder_id", "holder_name"), "holder_id")
+    agg = agg.join(star.dim_category, "category_id")
     out = agg.rollup("holder_name", "category_name").agg(
         F.sum("n").alias("n"), F.sum("s").alias("s"), F.grouping_id().alias("g")
     )
@@ -304,7 +305,7 @@ def top_merchants_by_month(star: Star, n: int = 5) -> DataFrame:
     agg = _partial(purchases(star), ["date_id", "merchant_id"])
     agg = _with_date(agg, star, "year", "month").where(F.col("year").isNotNull())
     agg = agg.groupBy("year", "month", "merchant_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    agg = small_side_join(agg, star.dim_merchant, "merchant_id", "inner")
+    agg = agg.join(star.dim_merchant, "merchant_id")
     order = [F.desc("s"), F.asc("merchant_name")]
     bucket = F.pmod(F.xxhash64("merchant_id"), F.lit(RANK_BUCKETS))
     first = agg.withColumn("_b", bucket).withColumn(
@@ -347,3 +348,45 @@ def month_over_month_spend(star: Star) -> DataFrame:
         _money(change).alias("change"),
         percent_of(change, F.col("prev_total")).alias("pct_change"),
     ).orderBy("year", "month")
+
+
+def transactions(star: Star) -> DataFrame:
+    """Every fact row with the values of its dimension rows."""
+    out = star.fact_transaction.join(star.dim_date.select("date_id", "purchase_date"), "date_id")
+    out = out.join(star.dim_holder, "holder_id").join(star.dim_category, "category_id").join(star.dim_merchant, "merchant_id")
+    names = ["purchase_date", "holder_name", "card_last4", "category_name", "merchant_name"]
+    amounts = ["amount_brl", "amount_usd", "fx_rate", "installment_text", "installment_number", "installment_count"]
+    return out.select("transaction_id", *names, *amounts)
+
+
+# The business reports and the column that adds up to each one's total.
+REPORTS = {
+    overall_kpis: "net_total",
+    spend_by_card: "total",
+    spend_by_holder_month: "total",
+    top_categories: "total",
+    monthly_spend: "total",
+    holder_comparison: "total",
+    top_merchants: "total",
+    installment_mix: "total",
+    spend_by_weekday: "total",
+    refunds_by_holder_category: "refund_total",
+    foreign_transactions: "amount_brl",
+    quarterly_spend: "total",
+    category_month_heatmap: "total",
+}
+
+
+def store_reports(star: Star, location: str) -> DataFrame:
+    """Store every business report as a table of its name below ``location``;
+    returns each one's number of rows and total, as read back."""
+    spark, summaries = star.fact_transaction.sparkSession, []
+    for report, column in REPORTS.items():
+        path = f"{location}/{report.__name__}"
+        report(star).write.parquet(path)
+        summaries.append(
+            spark.read.parquet(path).agg(
+                F.lit(report.__name__).alias("report"), F.count(F.lit(1)).alias("row_count"), F.sum(column).cast(MONEY).alias("total")
+            )
+        )
+    return reduce(DataFrame.unionAll, summaries)

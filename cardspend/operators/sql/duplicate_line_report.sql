@@ -1,10 +1,5 @@
 , all_lines AS (
-    SELECT l.source_file, l.line_no,
-        nullif(l.purchase_date, '') AS purchase_date, nullif(l.holder_name, '') AS holder_name,
-        nullif(l.card_last4, '') AS card_last4, nullif(l.category_name, '') AS category_name,
-        nullif(l.merchant_name, '') AS merchant_name, nullif(l.installment_text, '') AS installment_text,
-        nullif(l.amount_usd, '') AS amount_usd, nullif(l.fx_rate, '') AS fx_rate,
-        nullif(l.amount_brl, '') AS amount_brl
+    SELECT l.*
     FROM statement_lines l JOIN loadable f USING (source_file)
 )
 SELECT source_file, min(line_no)::INTEGER AS first_line_no, count(DISTINCT line_no)::BIGINT AS line_numbers,

@@ -5,7 +5,7 @@
 ), pairs AS (
     SELECT * FROM ordered WHERE old_file IS NOT NULL
 ), counts AS (
-    SELECT source_file, purchase_date, holder_name, card_last4, category_name, merchant_name, installment_text, amount_usd, fx_rate, amount_brl, count(*) AS c FROM kept GROUP BY source_file, purchase_date, holder_name, card_last4, category_name, merchant_name, installment_text, amount_usd, fx_rate, amount_brl
+    SELECT source_file, purchase_date, holder_name, card_last4, category_name, merchant_name, installment_text, amount_usd, fx_rate, amount_brl, count(*) AS c FROM delivered GROUP BY source_file, purchase_date, holder_name, card_last4, category_name, merchant_name, installment_text, amount_usd, fx_rate, amount_brl
 ), signed AS (
     SELECT p.account_id, p.closing_date, p.old_file, p.new_file, c.purchase_date, c.holder_name, c.card_last4, c.category_name, c.merchant_name, c.installment_text, c.amount_usd, c.fx_rate, c.amount_brl, c.c AS d
     FROM pairs p JOIN counts c ON c.source_file = p.new_file

@@ -37,16 +37,22 @@ classified AS (
 loadable AS (
     SELECT * FROM classified WHERE status IN ('ok', 'empty')
 ),
-kept AS (
-    SELECT DISTINCT l.source_file, l.line_no,
-        nullif(l.purchase_date, '') AS purchase_date, nullif(l.holder_name, '') AS holder_name,
-        nullif(l.card_last4, '') AS card_last4, nullif(l.category_name, '') AS category_name,
-        nullif(l.merchant_name, '') AS merchant_name, nullif(l.installment_text, '') AS installment_text,
-        nullif(l.amount_usd, '') AS amount_usd, nullif(l.fx_rate, '') AS fx_rate,
-        nullif(l.amount_brl, '') AS amount_brl,
+delivered AS (
+    SELECT DISTINCT l.source_file, l.line_no, l.purchase_date, l.holder_name, l.card_last4, l.category_name,
+        l.merchant_name, l.installment_text, l.amount_usd, l.fx_rate, l.amount_brl,
         f.account_id, f.closing_date, f.received_at
     FROM statement_lines l JOIN loadable f USING (source_file)
 ),
+kept AS (
+    SELECT source_file, line_no,
+        nullif(purchase_date, '') AS purchase_date, nullif(holder_name, '') AS holder_name,
+        nullif(card_last4, '') AS card_last4, nullif(category_name, '') AS category_name,
+        nullif(merchant_name, '') AS merchant_name, nullif(installment_text, '') AS installment_text,
+        nullif(amount_usd, '') AS amount_usd, nullif(fx_rate, '') AS fx_rate,
+        nullif(amount_brl, '') AS amount_brl,
+        account_id, closing_date, received_at
+    FROM delivered
+),
 stripped AS (
     SELECT k.*,
         trim(k.purchase_date, (SELECT w FROM ws)) AS s_date,

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardspend.operators.clean import calendar_parts
-from cardspend.operators.keys import dense_from_order_id, is_small, range_ordered, with_dense_key, with_dense_line_key
-from cardspend.plans.joins import small_side_join
+from cardspend.operators.keys import dense_from_order_id, range_ordered, with_dense_key, with_dense_line_key
 from cardspend.session import materialize
 
 FACT_COLUMNS = (
@@ -108,15 +107,10 @@ def resolve_keys(
     )
     c = dim_category.select("category_id", F.col("category_name").alias("_c_name"))
     m = dim_merchant.select("merchant_id", F.col("merchant_name").alias("_m_name"))
-    out = small_side_join(clean, d, clean["purchase_date"].eqNullSafe(F.col("_d_date")), "left")
-    out = small_side_join(
-        out,
-        h,
-        (out["holder_name"].eqNullSafe(F.col("_h_name"))) & (out["card_last4"].eqNullSafe(F.col("_h_card"))),
-        "left",
-    )
-    out = small_side_join(out, c, out["category_name"].eqNullSafe(F.col("_c_name")), "left")
-    out = small_side_join(out, m, out["merchant_name"].eqNullSafe(F.col("_m_name")), "left")
+    out = clean.join(d, clean["purchase_date"].eqNullSafe(F.col("_d_date")), "left")
+    out = out.join(h, (out["holder_name"].eqNullSafe(F.col("_h_name"))) & (out["card_last4"].eqNullSafe(F.col("_h_card"))), "left")
+    out = out.join(c, out["category_name"].eqNullSafe(F.col("_c_name")), "left")
+    out = out.join(m, out["merchant_name"].eqNullSafe(F.col("_m_name")), "left")
     return out.drop("_d_date", "_h_name", "_h_card", "_c_name", "_m_name")
 
 
@@ -175,14 +169,6 @@ def number_members(members: DataFrame, base_ids: DataFrame | None = None, partit
     new members can continue after existing ones.
     """
     within = [F.col("d").asc_nulls_last(), F.col("s1").asc_nulls_last(), F.col("s2").asc_nulls_last()]
-    if is_small(members):
-        # Proven small: one window per kind numbers the members directly.
-        numbered = members.withColumn("_n", F.row_number().over(Window.partitionBy("kind").orderBy(*within)))
-        if base_ids is not None:
-            numbered = numbered.join(F.broadcast(base_ids), "kind", "left").withColumn(
-                "_n", F.col("_n") + F.coalesce(F.col("base"), F.lit(0))
-            )
-        return numbered.select("kind", F.col("_n").cast("bigint").alias("id"), "d", "s1", "s2")
     order = [F.col("kind").asc(), *within]
     ranged = range_ordered(members, order, partitions)
     kind_sizes = ranged.groupBy("kind").agg(F.count(F.lit(1)).alias("_size"))

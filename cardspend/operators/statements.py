@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardspend.functions.money import MONEY
 from cardspend.operators.keys import exclusive_running_sum
-from cardspend.plans.joins import small_side_join
+from cardspend.sources.landing import rejection
 from cardspend.sources.schema import LOADABLE_STATUSES, RAW_FIELDS
 
 STATEMENT = ("account_id", "closing_date")
@@ -73,7 +73,7 @@ def merged_view(files_seen: DataFrame, lines: DataFrame) -> DataFrame:
         .select(*STATEMENT, F.col("best.source_file").alias("source_file"))
     )
     unique = lines.dropDuplicates(["source_file", "line_no"])
-    return small_side_join(unique, winners, [*STATEMENT, "source_file"], "left_semi")
+    return unique.join(winners, [*STATEMENT, "source_file"], "left_semi")
 
 
 def merge_restatements(
@@ -99,36 +99,14 @@ def merge_restatements(
     return files.distinct(), lines
 
 
-def restatement_merge(files: DataFrame, clean: DataFrame) -> DataFrame:
-    """Lines of each statement's winning file, with the statement keys.
-
-    A statement whose winning file has no lines contributes no rows.
-    """
-    winners = winning_files(files)
-    kept = small_side_join(clean, winners, [*STATEMENT, "source_file"], "left_semi")
-    return kept.select(
-        "account_id",
-        "closing_date",
-        "source_file",
-        "line_no",
-        "purchase_date",
-        "holder_name",
-        "card_last4",
-        "category_name",
-        "merchant_name",
-        "amount_brl",
-    )
-
-
 def restatement_diff(files: DataFrame, raw: DataFrame) -> DataFrame:
     """Lines added and removed between consecutive files of one statement.
 
     Files of a statement are ordered by arrival (then name) and each is
     compared with the one before it. Lines compare by their nine raw fields
     as multisets; ``delta`` is the count in the new file minus the count in
-    the old one, and only non-zero differences are listed. The difference
-    is one signed aggregation over both files' line counts, not a join of
-    lines with lines.
+    the old one, and only non-zero differences are listed. Only lines of
+    corrected statements are read on, in one signed aggregation.
     """
     order = Window.partitionBy(*STATEMENT).orderBy("received_at", "source_file")
     pairs = (
@@ -138,20 +116,19 @@ def restatement_diff(files: DataFrame, raw: DataFrame) -> DataFrame:
         .where(F.col("old_file").isNotNull())
         .select(*STATEMENT, "old_file", F.col("source_file").alias("new_file"))
     )
-    counts = raw.groupBy("source_file", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("c"))
-    new_side = small_side_join(
-        counts, pairs.withColumnRenamed("new_file", "source_file"), "source_file", "inner"
-    ).select(*STATEMENT, "old_file", F.col("source_file").alias("new_file"), *RAW_FIELDS, F.col("c").alias("d"))
-    old_side = small_side_join(
-        counts, pairs.withColumnRenamed("old_file", "source_file"), "source_file", "inner"
-    ).select(*STATEMENT, F.col("source_file").alias("old_file"), "new_file", *RAW_FIELDS, (-F.col("c")).alias("d"))
+    # A file is the new one of its own pair and the old one of the next.
+    sides = F.explode(F.array(
+        F.struct(F.col("new_file").alias("source_file"), F.lit(1).alias("sign")),
+        F.struct(F.col("old_file").alias("source_file"), F.lit(-1).alias("sign")),
+    ))
+    corrected = pairs.select("*", sides.alias("side")).select(*STATEMENT, "old_file", "new_file", "side.*")
     diff = (
-        new_side.unionByName(old_side)
+        raw.select("source_file", *RAW_FIELDS)
+        .join(corrected, "source_file")
         .groupBy(*STATEMENT, "old_file", "new_file", *RAW_FIELDS)
-        .agg(F.sum("d").cast("bigint").alias("delta"))
-        .where(F.col("delta") != 0)
+        .agg(F.sum("sign").cast("bigint").alias("delta"))
     )
-    return diff.select(*STATEMENT, "old_file", "new_file", *RAW_FIELDS, "delta")
+    return diff.where(F.col("delta") != 0)
 
 
 # Bits of a day number counted from year 1, up to year 9999.
@@ -236,6 +213,12 @@ CHAIN = (
 )
 
 
+def installment_lines(clean: DataFrame) -> DataFrame:
+    """The dated lines that are one of several installments."""
+    n, total = F.col("installment_number"), F.col("installment_count")
+    return clean.where(F.col("purchase_date").isNotNull() & (total >= 2) & (n >= 1) & (n <= total))
+
+
 def installment_chains(clean: DataFrame) -> DataFrame:
     """Installment plans linked across statements.
 
@@ -243,9 +226,7 @@ def installment_chains(clean: DataFrame) -> DataFrame:
     card, merchant, purchase date, installment count and amount. Each chain
     reports which installment numbers were seen and whether all were.
     """
-    n, total = F.col("installment_number"), F.col("installment_count")
-    rows = clean.where(F.col("purchase_date").isNotNull() & (total >= 2) & (n >= 1) & (n <= total))
-    agg = rows.groupBy(*CHAIN).agg(
+    agg = installment_lines(clean).groupBy(*CHAIN).agg(
         F.count_distinct("installment_number").cast("bigint").alias("seen"),
         F.min("installment_number").cast("int").alias("first_seen"),
         F.max("installment_number").cast("int").alias("last_seen"),
@@ -277,7 +258,7 @@ def installment_commitments(files: DataFrame, clean: DataFrame) -> DataFrame:
     open_lines = clean.where((v > 0) & (n >= 1) & (n < total)).select(
         "source_file", (total - n).alias("_left"), v
     )
-    per_file = small_side_join(open_lines, latest.select("source_file"), "source_file", "left_semi")
+    per_file = open_lines.join(latest.select("source_file"), "source_file", "left_semi")
     agg = per_file.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("open_purchases"),
         F.sum("_left").alias("remaining_installments"),
@@ -291,3 +272,61 @@ def installment_commitments(files: DataFrame, clean: DataFrame) -> DataFrame:
         F.coalesce("remaining_installments", F.lit(0)).cast("bigint").alias("remaining_installments"),
         F.coalesce("committed_amount", F.lit(0)).cast(MONEY).alias("committed_amount"),
     )
+
+
+def account_ledger(files: DataFrame, clean: DataFrame) -> DataFrame:
+    """Running balance of each account across its statements.
+
+    A corrected statement counts once, with the lines of its winning file.
+    Each statement opens with the closing balance of the one before it, the
+    first with zero. Lines are summed per file first, so the running sum sees
+    one row per statement.
+    """
+    v, zero = F.col("amount_brl"), F.lit(0)
+    totals = clean.groupBy("source_file").agg(F.sum(F.greatest(v, zero)).alias("p"), F.sum(F.least(v, zero)).alias("c"))
+    bills = winning_files(files).join(totals, "source_file", "left").select(
+        *STATEMENT, F.coalesce("p", zero).cast(MONEY).alias("purchases_total"), F.coalesce("c", zero).cast(MONEY).alias("credits_total")
+    )
+    upto = Window.partitionBy("account_id").orderBy("closing_date")
+    closing = F.sum(F.col("purchases_total") + F.col("credits_total")).over(upto)
+    out = bills.withColumn("closing_balance", closing.cast(MONEY))
+    opening = F.col("closing_balance") - F.col("purchases_total") - F.col("credits_total")
+    return out.select(*STATEMENT, opening.cast(MONEY).alias("opening_balance"), "purchases_total", "credits_total", "closing_balance")
+
+
+def installment_schedule(clean: DataFrame) -> DataFrame:
+    """Every installment still open with the month in which it is expected.
+
+    The installments after a chain's last seen one follow month by month on
+    the latest statement that shows that one.
+    """
+    last = F.max(F.struct("installment_number", "closing_date")).alias("last")
+    chains = installment_lines(clean).groupBy(*CHAIN).agg(last).where("last.installment_number < installment_count")
+    numbers = F.explode(F.sequence(F.col("last.installment_number") + 1, F.col("installment_count")))
+    out = chains.withColumn("installment_number", numbers)
+    closed = F.col("last.closing_date")
+    month = F.year(closed) * 12 + F.month(closed) - 1 + F.col("installment_number") - F.col("last.installment_number")
+    return out.select(
+        *CHAIN,
+        F.col("installment_number").cast("int"),
+        F.floor(month / 12).cast("int").alias("billing_year"),
+        (month % 12 + 1).cast("int").alias("billing_month"),
+    )
+
+
+def statement_gaps(files: DataFrame) -> DataFrame:
+    """Months between an account's first and last statement in which no file
+    of it that can be loaded closes, with the number of rejected files."""
+    month = F.year("closing_date") * 12 + F.month("closing_date") - 1
+    months = files.groupBy("account_id", month.alias("m")).agg(
+        F.count_if(rejection().isNull()).alias("good"), F.count(F.lit(1)).alias("rejected_files")
+    )
+    span = months.groupBy("account_id").agg(F.min("m").alias("first"), F.max("m").alias("last"))
+    every = span.select("account_id", F.explode(F.sequence("first", "last")).alias("m"))
+    gaps = every.join(months, ["account_id", "m"], "left").where("good is null or good = 0")
+    return gaps.select(
+        "account_id",
+        F.floor(F.col("m") / 12).cast("int").alias("year"),
+        (F.col("m") % 12 + 1).cast("int").alias("month"),
+        F.coalesce("rejected_files", F.lit(0)).cast("bigint").alias("rejected_files"),
+    )

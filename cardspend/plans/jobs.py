@@ -28,8 +28,8 @@ def _star(spark: SparkSession, folder: str):
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept lines with their delivered fields, stored once per session."""
-    return prepared(spark, folder).raw()
+    """Kept lines with empty fields as null, stored once per session."""
+    return src.missing_as_null(prepared(spark, folder).raw())
 
 
 # ---- extraction -----------------------------------------------------------
@@ -43,8 +43,7 @@ def validate_statement_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_statements(spark: SparkSession, folder: str) -> DataFrame:
     """All-string fields of every kept line; fails when no statement file was delivered."""
-    src.require_statement_files(src.read_landing(spark, folder).files)
-    return _kept(spark, folder).select("source_file", "line_no", *RAW_FIELDS)
+    return src.scan_statements(src.read_landing(spark, folder))
 
 
 def source_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +55,7 @@ def source_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Kept lines of all header layouts stacked by column name."""
-    return _kept(spark, folder).select("source_file", "line_no", *RAW_FIELDS)
+    return prepared(spark, folder).raw().select("source_file", "line_no", *RAW_FIELDS)
 
 
 # ---- cleaning ---------------------------------------------------------------
@@ -316,18 +315,18 @@ def dash_single_vs_installment(spark: SparkSession, folder: str) -> DataFrame:
     return measures.dash_single_vs_installment(_star(spark, folder))
 
 
-# ---- statements -------------------------------------------------------------
+def dash_overview_slicers(spark: SparkSession, folder: str) -> DataFrame:
+    """The overview dashboard's data for every choice of its slicers."""
+    return measures.dash_overview_slicers(_star(spark, folder))
 
 
-def _raw_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered line of loadable files, exact repeats included, with
-    empty fields as null."""
-    p = prepared(spark, folder)
-    loadable = p.files.where(F.col("status").isin("ok", "empty")).select("source_file")
-    lines = p.landing.lines.join(loadable, "source_file", "left_semi")
-    return lines.select(
-        "source_file", "line_no", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_FIELDS]
-    )
+def report_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """All business reports stored over one published run, with their rows and totals."""
+    run = warehouse.write_warehouse(_star(spark, folder), scratch_path(spark, "warehouse"))
+    return reports.store_reports(warehouse.read_run(spark, run), f"{run.location}/reports/{run.run_id}")
+
+
+# ---- statements -------------------------------------------------------------
 
 
 def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,13 +337,13 @@ def statement_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated lines inside each statement file."""
-    return quality.duplicate_line_report(_raw_all(spark, folder))
+    return quality.duplicate_line_report(prepared(spark, folder).raw())
 
 
 def restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Lines added and removed by each corrected statement."""
     p = prepared(spark, folder)
-    return statements.restatement_diff(p.files, _kept(spark, folder))
+    return statements.restatement_diff(p.files, p.raw())
 
 
 def restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,9 +400,25 @@ def installment_commitments(spark: SparkSession, folder: str) -> DataFrame:
 # ---- quality ----------------------------------------------------------------
 
 
+def account_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Running balance of each account across its statements."""
+    p = prepared(spark, folder)
+    return statements.account_ledger(p.files, p.clean)
+
+
+def installment_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected billing month of every installment still open."""
+    return statements.installment_schedule(prepared(spark, folder).clean)
+
+
+def statement_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Months for which an account has no statement that can be loaded."""
+    return statements.statement_gaps(src.read_landing(spark, folder).files)
+
+
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every field the cleaning had to replace, per line and reason."""
-    return quality.quarantine_bad_lines(_kept(spark, folder))
+    return quality.quarantine_bad_lines(prepared(spark, folder).raw())
 
 
 def match_cards_to_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,6 +437,11 @@ def holder_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     return identity.holder_identity_components(prepared(spark, folder).clean)
 
 
+def holder_spend_by_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases per holder identity."""
+    return identity.holder_spend_by_identity(prepared(spark, folder).clean)
+
+
 # ---- estimates --------------------------------------------------------------
 
 
@@ -515,3 +535,8 @@ def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def unusual_amount_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases unusual for their card and merchant history."""
     return insights.unusual_amount_flags(_star(spark, folder))
+
+
+def recurring_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants that charge a card month after month."""
+    return insights.recurring_charges(_star(spark, folder))

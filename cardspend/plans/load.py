@@ -20,7 +20,7 @@ from cardspend.operators.clean import clean_statement_lines
 from cardspend.operators.star import Star, build_star
 from cardspend.session import materialize
 from cardspend.sources.csv_files import read_statement_folder
-from cardspend.sources.landing import Landing, classify_files, kept_lines, read_landing, require_statement_files
+from cardspend.sources.landing import Landing, classify_files, kept_lines, missing_as_null, read_landing, require_statement_files
 
 LINEAGE = ("account_id", "closing_date", "received_at")
 
@@ -60,7 +60,7 @@ def prepare_load(landing: Landing, partitions: int | None = None) -> PreparedLoa
     # The kept lines are stored as delivered once: the cleaning reads them,
     # and so do the jobs that compare raw text, without a second dedup pass.
     raw = materialize(kept_lines(landing, classified=files), "raw_lines")
-    clean = clean_statement_lines(raw, keep=LINEAGE)
+    clean = clean_statement_lines(missing_as_null(raw), keep=LINEAGE)
     star, staged = build_star(clean, partitions)
     return PreparedLoad(landing=landing, files=files, clean=staged, star=star, _stored={"raw": raw})
 

@@ -22,7 +22,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardspend.plans.joins import small_side_join
 from cardspend.sources.schema import (
     BYTE_ORDER_MARK,
     FIELD_SEPARATOR,
@@ -76,6 +75,16 @@ def header_names(header_text: Column | str) -> Column:
     return F.split(h, FIELD_SEPARATOR, -1)
 
 
+def rejection() -> Column:
+    """Why a file cannot be loaded, judged by its name and header alone; null
+    for a file that can."""
+    names, name = header_names("header_text"), file_name("source_file")
+    good_name = name.startswith(STATEMENT_NAME_PREFIX) & name.endswith(STATEMENT_NAME_SUFFIX)
+    repeated = F.size(F.array_distinct(names)) != F.size(names)
+    unknown = F.exists(names, lambda n: ~n.isin(*KNOWN_HEADERS))
+    return F.when(~good_name, "skipped_name").when(repeated | unknown, "bad_header")
+
+
 def classify_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every delivered file with its load status.
 
@@ -88,17 +97,8 @@ def classify_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     counts = lines.groupBy("source_file").agg(F.count_distinct("line_no").alias("lines"))
     names = header_names("header_text")
-    name = file_name("source_file")
-    good_name = name.startswith(STATEMENT_NAME_PREFIX) & name.endswith(STATEMENT_NAME_SUFFIX)
-    repeated = F.size(F.array_distinct(names)) != F.size(names)
-    unknown = F.exists(names, lambda n: ~n.isin(*KNOWN_HEADERS))
     line_count = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
-    status = (
-        F.when(~good_name, "skipped_name")
-        .when(repeated | unknown, "bad_header")
-        .when(line_count == 0, "empty")
-        .otherwise("ok")
-    )
+    status = F.coalesce(rejection(), F.when(line_count == 0, "empty"), F.lit("ok"))
     known = F.array(*[F.lit(h) for h in KNOWN_HEADERS])
     missing = F.filter(known, lambda h: ~F.array_contains(names, h))
     return (
@@ -116,13 +116,6 @@ def validate_statement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def loadable_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Files that may be loaded, with the columns later steps need."""
-    return classify_files(files, lines).where(F.col("status").isin(*LOADABLE_STATUSES)).select(
-        "source_file", "account_id", "closing_date", "received_at", "header_text", "lines"
-    )
-
-
 def split_csv_fields(raw_line: Column | str) -> Column:
     """A ';'-separated CSV line as an array of field values.
 
@@ -167,10 +160,9 @@ def kept_lines(
     landing: Landing,
     classified: DataFrame | None = None,
     on_bad_lines: str = "drop",
-    na_values: tuple[str, ...] = (),
 ) -> DataFrame:
     """Lines of loadable files, each (source_file, line_no) once, with the
-    nine named fields as delivered (empty text as null).
+    nine named fields as delivered and ``copies``, how often it landed.
 
     Copies of one (source_file, line_no) are identical, so any copy stands
     for all; identical lines under different numbers all stay. A line whose
@@ -181,9 +173,7 @@ def kept_lines(
 
     ``on_bad_lines="fail"`` raises ``ValueError`` instead of dropping lines
     whose field count differs from their header (this runs one counting
-    job). Only empty fields are missing by default, since texts such as
-    ``NA`` may be real values; ``na_values`` names more texts to read as
-    missing.
+    job).
     """
     if on_bad_lines not in ("drop", "fail"):
         raise ValueError("on_bad_lines must be 'drop' or 'fail'")
@@ -198,14 +188,12 @@ def kept_lines(
     )
     # The field count is a property of the line, so it is taken before the
     # shuffle and the raw text never travels. Copies of one (source_file,
-    # line_no) are identical in every column, so a whole-row distinct
-    # removes exactly the copies; it runs as a hash aggregate that collapses
-    # copies map-side, and the shuffle key includes line_no, so one large
+    # line_no) are identical in every column, so grouping by the
+    # whole row removes exactly the copies; these collapse map-side, and the shuffle key includes line_no, so one large
     # file still spreads over many tasks.
-    lines = landing.lines.select(
-        "source_file", "line_no", *RAW_FIELDS, csv_field_count("raw_line").alias("_fields")
-    ).distinct()
-    joined = small_side_join(lines, files, "source_file", "inner")
+    keys = ["source_file", "line_no", *RAW_FIELDS, "_fields"]
+    lines = landing.lines.withColumn("_fields", csv_field_count("raw_line")).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    joined = lines.join(files, "source_file")
     if on_bad_lines == "fail":
         bad = joined.where(F.col("_fields") != F.col("_header_fields")).select("source_file", "line_no")
         first = bad.limit(1).collect()
@@ -214,11 +202,17 @@ def kept_lines(
                 f"line {first[0].line_no} of {first[0].source_file} has a field count different from its header"
             )
     checked = joined.where(F.col("_fields") == F.col("_header_fields"))
+    return checked.select("source_file", "line_no", *RAW_FIELDS, "account_id", "closing_date", "received_at", "copies")
+
+
+def missing_as_null(lines: DataFrame, na_values: tuple[str, ...] = ()) -> DataFrame:
+    """``lines`` with empty fields as null, as the cleaning reads them.
+
+    Texts such as ``NA`` may be real values; ``na_values`` names those that
+    are to be read as missing too.
+    """
     missing = ("", *na_values)
-    cols = [F.col("source_file"), F.col("line_no")]
-    cols += [F.when(~F.col(f).isin(*missing), F.col(f)).alias(f) for f in RAW_FIELDS]
-    cols += [F.col("account_id"), F.col("closing_date"), F.col("received_at")]
-    return checked.select(*cols)
+    return lines.withColumns({f: F.when(~F.col(f).isin(*missing), F.col(f)) for f in RAW_FIELDS})
 
 
 def parse_raw_lines(lines: DataFrame, header_text: str = "header_text") -> DataFrame:
@@ -237,13 +231,18 @@ def parse_raw_lines(lines: DataFrame, header_text: str = "header_text") -> DataF
 
 
 def scan_statements(landing: Landing) -> DataFrame:
-    """All-string rows of the nine named fields for every kept line.
+    """The nine named fields of every line, read from its text alone.
 
-    Raises ``FileNotFoundError`` when no delivered file is named like a
-    statement.
+    The header of a line's file says which field is which; a column that the
+    header lacks and an empty field are null. Lines with another number of
+    fields than their header are rejected. Raises ``FileNotFoundError`` when
+    no delivered file is named like a statement.
     """
     require_statement_files(landing.files)
-    return kept_lines(landing).select("source_file", "line_no", *RAW_FIELDS)
+    headers = landing.files.where(rejection().isNull()).select("source_file", header_names("header_text").alias("_names"))
+    lines = landing.lines.select("source_file", "line_no", "raw_line").distinct().join(headers, "source_file")
+    split = lines.withColumn("_fields", split_csv_fields("raw_line")).where(F.size("_fields") == F.size("_names"))
+    return split.select("source_file", "line_no", *fields_by_header(F.col("_fields"), F.col("_names")))
 
 
 def require_statement_files(files: DataFrame) -> None:
@@ -254,10 +253,3 @@ def require_statement_files(files: DataFrame) -> None:
         raise FileNotFoundError(
             f"no statement file named {STATEMENT_NAME_PREFIX}*{STATEMENT_NAME_SUFFIX} was delivered"
         )
-
-
-def source_lineage(landing: Landing) -> DataFrame:
-    """Each kept line's file path, file name, account and line number."""
-    return kept_lines(landing).select(
-        "source_file", file_name("source_file").alias("file_name"), "account_id", "line_no"
-    )

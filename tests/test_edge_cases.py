@@ -7,7 +7,7 @@ from decimal import Decimal
 from cardspend.functions import measures as M
 from cardspend.operators import reports
 from cardspend.plans.load import prepare_load
-from cardspend.sources.landing import Landing, kept_lines, parse_raw_lines
+from cardspend.sources.landing import Landing, kept_lines, missing_as_null, parse_raw_lines
 
 HEADER = "Data de Compra;Nome no Cartão;Final do Cartão;Categoria;Descrição;Parcela;Valor (em US$);Cotação (em R$);Valor (em R$)"
 FIELDS = ["purchase_date", "holder_name", "card_last4", "category_name", "merchant_name", "installment_text",
@@ -75,4 +75,4 @@ def test_bad_lines_can_fail_the_load_and_na_values_are_opt_in(spark):
     with pytest.raises(ValueError):
         kept_lines(land, on_bad_lines="fail")
     assert kept_lines(land).first().holder_name == "NA"
-    assert kept_lines(land, na_values=("NA",)).first().holder_name is None
+    assert missing_as_null(kept_lines(land), na_values=("NA",)).first().holder_name is None

@@ -2,23 +2,12 @@
 
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardspend.operators import keys
 from cardspend.operators.keys import exclusive_running_sum, with_dense_key, with_dense_line_key
 
 
-@pytest.fixture(params=["single_task", "range_partitions"], autouse=True)
-def numbering_path(request, monkeypatch):
-    """Run every test through both numbering paths: one window for inputs
-    proven small, range partitions with offsets for the rest."""
-    if request.param == "range_partitions":
-        monkeypatch.setattr(keys, "SINGLE_TASK_MAX_ROWS", 0)
-    return request.param
-
-
 def test_dense_key_matches_global_row_number(spark):
     rnd = random.Random(7)
     names = list({"".join(rnd.choice("abcXYZ áé") for _ in range(rnd.randint(0, 6))) for _ in range(400)})
@@ -64,13 +53,11 @@ def test_window_reference(spark):
     assert ref.join(keyed, "x").where(F.col("r") != F.col("k")).count() == 0
 
 
-def test_dimensions_identical_on_both_paths(spark, small_dir, monkeypatch):
+def test_members_are_numbered_per_dimension(spark, small_dir):
     from cardspend.operators import star as S
     from cardspend.plans.load import prepared
 
-    staged = prepared(spark, small_dir).clean
-    members = S.dimension_members(staged)
-    small = sorted(tuple(r) for r in S.number_members(members).collect())
-    monkeypatch.setattr(keys, "SINGLE_TASK_MAX_ROWS", 0)
-    large = sorted(tuple(r) for r in S.number_members(members).collect())
-    assert small == large
+    members = S.dimension_members(prepared(spark, small_dir).clean)
+    within = [F.col(c).asc_nulls_last() for c in ("d", "s1", "s2")]
+    expected = members.withColumn("id", F.row_number().over(Window.partitionBy("kind").orderBy(*within)).cast("bigint"))
+    assert sorted(map(str, S.number_members(members).collect())) == sorted(map(str, expected.select("kind", "id", "d", "s1", "s2").collect()))

@@ -5,17 +5,12 @@ import datetime as dt
 import itertools
 import random
 
-import pytest
 
-from cardspend.operators import keys
 from cardspend.operators.identity import holder_identity_components
 from cardspend.operators.statements import merge_restatements, merged_view, out_of_order_files
 
 
-@pytest.mark.parametrize("single_task_rows", [None, 0])
-def test_out_of_order_matches_pairwise_count(spark, monkeypatch, single_task_rows):
-    if single_task_rows is not None:
-        monkeypatch.setattr(keys, "SINGLE_TASK_MAX_ROWS", single_task_rows)
+def test_out_of_order_matches_pairwise_count(spark):
     rnd = random.Random(3)
     rows = []
     for acct in range(4):
@@ -110,3 +105,34 @@ def test_restatement_merge_is_order_free_and_idempotent(spark):
         results.append(sorted(tuple(sorted(r.asDict().items())) for r in view.collect()))
     assert all(r == results[0] for r in results)
     assert {dict(r)["source_file"] for r in results[0]} == {"Fatura_2025-01-10 (2).csv", "third.csv"}
+
+
+def _raw(spark, rows):
+    """Kept lines of which only the file, number, date and amount vary."""
+    rest = ", ".join(f"'x' AS {c}" for c in ("holder_name", "card_last4", "category_name", "merchant_name", "installment_text", "amount_usd", "fx_rate"))
+    return spark.createDataFrame(rows, "source_file string, line_no int, purchase_date string, amount_brl string, copies long").selectExpr("*", *rest.split(", "))
+
+
+def test_empty_and_null_fields_differ_in_reports_on_raw_text(spark):
+    from cardspend.operators.quality import duplicate_line_report, quarantine_bad_lines
+    from cardspend.operators.statements import restatement_diff
+
+    raw = _raw(spark, [("old", 1, "", "1.00", 1), ("new", 1, None, "1.00", 1), ("new", 2, "", "1.00", 3), ("new", 3, "", "1.00", 1)])
+    found = {(r.source_file, r.first_line_no, r.line_numbers, r.copies) for r in duplicate_line_report(raw).collect()}
+    assert found == {("new", 2, 2, 4)}
+    dates = {(r.source_file, r.line_no, r.value) for r in quarantine_bad_lines(raw).where("reason = 'missing_date'").collect()}
+    assert dates == {("old", 1, ""), ("new", 1, None), ("new", 2, ""), ("new", 3, "")}
+    day = dt.date(2025, 1, 5)
+    files = spark.createDataFrame(
+        [("old", 1, day, dt.datetime(2025, 1, 6), "ok"), ("new", 1, day, dt.datetime(2025, 1, 7), "ok")],
+        "source_file string, account_id long, closing_date date, received_at timestamp_ntz, status string",
+    )
+    assert {(r.purchase_date, r.delta) for r in restatement_diff(files, raw).collect()} == {(None, 1), ("", 1)}
+
+
+def test_gaps_name_months_without_a_usable_file(spark):
+    from cardspend.operators.statements import statement_gaps
+
+    rows = [("Fatura_1.csv", dt.date(2024, 11, 5), "Categoria"), ("other.csv", dt.date(2024, 12, 5), "Categoria"), ("Fatura_2.csv", dt.date(2025, 2, 5), "Categoria")]
+    files = spark.createDataFrame([(a, 7, b, c) for a, b, c in rows], "source_file string, account_id long, closing_date date, header_text string")
+    assert sorted(map(tuple, statement_gaps(files).collect())) == [(7, 2024, 12, 1), (7, 2025, 1, 0)]

@@ -1,7 +1,7 @@
 """Finding benchmark items in documents.
 
-A window of a document as long as an item gets a 64-bit SimHash of its word
-shingles. Items are indexed by each quarter of their own SimHash and all values
+A window of a document as long as an item, or what is left of the document if
+that is a little shorter, gets a 64-bit SimHash of its word shingles. Items are indexed by each quarter of their own SimHash and all values
 near it, so a window meets every item within ``RADIUS`` bits. For these, the
 exact similarity of the weighted shingles decides. Windows that hold too few
 shingles of any item to reach it are never fingerprinted.
@@ -78,7 +78,8 @@ class ItemIndex:
         return self
 
     def candidates(self, prints: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and items of equal size within ``RADIUS`` bits."""
+        """Windows and items within ``RADIUS`` bits; ``sizes`` are those of the
+        items that each window is for."""
         pairs = []
         for block, (first, items) in enumerate(self.tables):
             own = (prints >> np.uint64(BLOCK_BITS * block)).astype(np.int64) & 0xFFFF
@@ -102,33 +103,40 @@ class ItemIndex:
         hit = np.zeros(len(codes) + 1, np.int64)
         hit[maybe[self.known[at_known] == codes[maybe]] + 1] = 1
         total = np.cumsum(hit)
-        # Two sets of n shingles are similar enough if they share at least so many.
         sizes = np.unique(self.sizes)
-        need = -(-2 * PERCENT * sizes // (100 + PERCENT))
         padded = np.append(total, np.full(int(sizes[-1]), total[-1]))
-        open_at = np.flatnonzero(padded[int(sizes[-1]) : len(codes) + int(sizes[-1])] - total[:-1] >= need[0])
-        end = np.searchsorted(doc, doc[open_at], "right")
-        starts, lengths = [], []
-        for n, least in zip(sizes.tolist(), need.tolist(), strict=True):
-            near = open_at[open_at + n <= end]
-            starts.append(near[total[near + n] - total[near] >= least])
-            lengths.append(np.full(len(starts[-1]), n))
-        start, size = np.concatenate(starts), np.concatenate(lengths)
+        open_at = np.flatnonzero(padded[int(sizes[-1]) : len(codes) + int(sizes[-1])] - total[:-1] >= least_shared(sizes[0], 0))
+        left = np.searchsorted(doc, doc[open_at], "right") - open_at
+        starts, lengths, wanted = [], [], []
+        for n in sizes.tolist():
+            # Near its end, a document's whole rest is the window.
+            length = np.minimum(left, n)
+            near = total[open_at + length] - total[open_at] >= least_shared(n, length)
+            starts.append(open_at[near])
+            lengths.append(length[near])
+            wanted.append(np.full(len(starts[-1]), n))
+        start, length, size = (np.concatenate(x) for x in (starts, lengths, wanted))
         if not len(start):
             return
         order = np.argsort(start, kind="stable")
-        start, size = start[order], size[order]
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for window, item in zip(*(x.tolist() for x in self.candidates(simhashes(codes, start, size), size)), strict=True):
-            a, n = int(start[window]), int(size[window])
-            shared = common(np.sort(codes[a : a + n]), self.members[item])
-            if 100 * shared >= PERCENT * (2 * n - shared):
-                key, found = (int(doc[a]), item), (shared / (2 * n - shared), -a)
+        start, length, size = start[order], length[order], size[order]
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        for window, item in zip(*(x.tolist() for x in self.candidates(simhashes(codes, start, length), size)), strict=True):
+            a, m = int(start[window]), int(length[window])
+            shared = common(np.sort(codes[a : a + m]), self.members[item])
+            every = m + int(size[window]) - shared
+            if 100 * shared >= PERCENT * every:
+                key, found = (int(doc[a]), item), (shared / every, -a, m)
                 best[key] = max(best.get(key, found), found)
         first = np.searchsorted(words.doc, np.arange(words.docs))
-        for (row, item), (similarity, a) in sorted(best.items()):
-            n = int(self.sizes[item])
-            yield row, self.ids[item], int(at[-a] - first[row]), min(n + SHINGLE - 1, int(n_words[row])), similarity
+        for (row, item), (similarity, a, m) in sorted(best.items()):
+            yield row, self.ids[item], int(at[-a] - first[row]), min(m + SHINGLE - 1, int(n_words[row])), similarity
+
+
+def least_shared(size: int, length: np.ndarray | int) -> np.ndarray:
+    """How many shingles a window of ``length`` must share with an item of
+    ``size`` to be similar enough; never fewer than that part of the item."""
+    return np.maximum(-(-PERCENT * (size + length) // (100 + PERCENT)), -(-PERCENT * size // 100))
 
 
 def common(a: np.ndarray, b: np.ndarray) -> int:

@@ -2,9 +2,11 @@
 
 A window of a document as long as an item, or what is left of the document if
 that is a little shorter, gets a 64-bit SimHash of its word shingles. Items are indexed by each quarter of their own SimHash and all values
-near it, so a window meets every item within ``RADIUS`` bits. For these, the
-exact similarity of the weighted shingles decides. Windows that hold too few
-shingles of any item to reach it are never fingerprinted.
+near it, so a window meets every item within ``RADIUS`` bits. Fingerprints of
+similar texts now and then differ in more bits, so a window also meets the
+items that have one of its rarest shingles; no similar item lacks them all. For
+these, the exact similarity of the weighted shingles decides. Windows that hold
+too few shingles of any item to reach it are never fingerprinted.
 """
 
 from __future__ import annotations
@@ -62,7 +64,11 @@ class ItemIndex:
         self.sizes = n[full]
         self.members = [np.sort(codes[a : a + m]) for a, m in zip(start, self.sizes, strict=True)]
         self.prints = simhashes(codes, start, self.sizes) if len(full) else np.zeros(0, np.uint64)
-        self.known = np.unique(codes)
+        self.known, code = np.unique(codes, return_inverse=True)
+        # The items that have each known shingle, one after another.
+        having = np.unique(code * max(1, len(full)) + np.repeat(np.arange(len(full)), self.sizes))
+        code, self.having = np.divmod(having, max(1, len(full)))
+        self.first_having = np.searchsorted(code, np.arange(len(self.known) + 1))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
 
@@ -90,6 +96,30 @@ class ItemIndex:
             pairs.append(window[near] * len(self.ids) + item[near])
         return np.divmod(np.unique(np.concatenate(pairs)), max(1, len(self.ids)))
 
+    def sharing(self, known: np.ndarray, start: np.ndarray, length: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and items of ``sizes`` that may share enough shingles.
+        ``known`` is each shingle's place among those of the items, or -1.
+
+        A similar item lacks so few of a window's shingles that it has one of
+        any that are more than these; the ones that fewest items have are taken.
+        """
+        n_having = np.append(np.diff(self.first_having), 0)[known]
+        spare = length - least_shared(sizes, length) + 1
+        pairs, step = [], max(1, (1 << 20) // int(length.max()))
+        for a in range(0, len(start), step):
+            part = slice(a, a + step)
+            inside = np.arange(int(length[part].max()))
+            at = np.minimum(start[part, None] + inside, len(known) - 1)
+            rare = np.argsort(np.where(inside < length[part, None], n_having[at], len(self.ids) + 1), axis=1, kind="stable")
+            window, rank = np.nonzero(inside < spare[part, None])
+            at = at[window, rare[window, rank]]
+            n = n_having[at]
+            window = np.repeat(window + a, n)
+            item = self.having[np.arange(len(window)) - np.repeat(np.cumsum(n) - n - self.first_having[known[at]], n)]
+            fits = self.sizes[item] == sizes[window]
+            pairs.append(np.unique(window[fits] * len(self.ids) + item[fits]))
+        return np.divmod(np.concatenate(pairs), len(self.ids))
+
     def find(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """Best window of each document and item: row, item id, first word,
         number of words, similarity."""
@@ -100,9 +130,10 @@ class ItemIndex:
         doc, n_words = words.doc[at], words.per_doc()
         maybe = np.flatnonzero(self.maybe[codes >> np.uint64(44)])
         at_known = np.minimum(np.searchsorted(self.known, codes[maybe]), len(self.known) - 1)
-        hit = np.zeros(len(codes) + 1, np.int64)
-        hit[maybe[self.known[at_known] == codes[maybe]] + 1] = 1
-        total = np.cumsum(hit)
+        there = self.known[at_known] == codes[maybe]
+        known = np.full(len(codes), -1)
+        known[maybe[there]] = at_known[there]
+        total = np.append(0, np.cumsum(known >= 0))
         sizes = np.unique(self.sizes)
         padded = np.append(total, np.full(int(sizes[-1]), total[-1]))
         open_at = np.flatnonzero(padded[int(sizes[-1]) : len(codes) + int(sizes[-1])] - total[:-1] >= least_shared(sizes[0], 0))
@@ -121,7 +152,8 @@ class ItemIndex:
         order = np.argsort(start, kind="stable")
         start, length, size = start[order], length[order], size[order]
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for window, item in zip(*(x.tolist() for x in self.candidates(simhashes(codes, start, length), size)), strict=True):
+        near, alike = self.candidates(simhashes(codes, start, length), size), self.sharing(known, start, length, size)
+        for window, item in sorted({*zip(*(x.tolist() for x in near), strict=True), *zip(*(x.tolist() for x in alike), strict=True)}):
             a, m = int(start[window]), int(length[window])
             shared = common(np.sort(codes[a : a + m]), self.members[item])
             every = m + int(size[window]) - shared

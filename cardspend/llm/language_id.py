@@ -2,13 +2,14 @@
 
 Each language has a model of the characters of its words, a word's start and
 end included. A document goes to the language that needs the fewest bits a
-character; one that needs clearly more than texts known to be in that
-language is rejected. Words are scored once each, so the cost of long texts
+character; one that needs clearly more than passages of its length known to be
+in that language is rejected. Words are scored once each, so the cost of long texts
 is that of finding their words.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import InitVar, dataclass, field
@@ -23,6 +24,11 @@ from cardspend.llm.words import Words, WordTable, chunks, mixed, utf8, words_of
 ORDER = 5
 #: Documents a language's model is fitted on, and further ones that set the limit for rejection.
 FIT_DOCS, CALIBRATION_DOCS = 800, 200
+#: Lengths of passages have limits of their own, from 1 to 2**12 characters. A
+#: limit is what all but one in a hundred passages stay under, and a quarter more.
+LENGTHS, PASSAGES, QUANTILE, MARGIN = 13, 16, 0.99, 1.25
+#: Part that a number, key or address counts for beside other words: it is spelled alike in all languages.
+FOREIGN_PART, FOREIGN = 0.01, re.compile(rb"[0-9@/_=]")
 UNKNOWN = "und"
 _EDGE = 32
 
@@ -113,13 +119,12 @@ class CharacterModel:
 
 @dataclass
 class LanguageModels:
-    """Models of all languages. Of a document of n characters, more bits a
-    character than ``limit`` + ``spread`` / sqrt(n) lead to rejection."""
+    """Models of all languages. More bits a character than ``limits`` has for
+    a document's language and length lead to rejection."""
 
     languages: list[str]
     models: InitVar[list[CharacterModel]]
-    limit: float = np.inf
-    spread: float = 0.0
+    limits: np.ndarray | None = None
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def __post_init__(self, models: list[CharacterModel]) -> None:
@@ -142,10 +147,12 @@ class LanguageModels:
         return np.add.reduceat(bits, starts, axis=0)
 
     def word_rows(self, words: list[bytes]) -> np.ndarray:
-        """For each word: characters, 1 if one of them is a letter, then the bits by language."""
+        """For each word: characters, 1 if one of them is a letter, then the
+        bits by language; characters and bits by the part that the word counts for."""
         points, word = characters(words)
         letter = [float(any(map(str.isalpha, w.decode("utf-8", "replace")))) for w in words]
-        return np.column_stack([np.bincount(word) - 1, letter, self.bits(points, word)]).astype(np.float32)
+        part = np.array([FOREIGN_PART if FOREIGN.search(w) else 1.0 for w in words])
+        return np.column_stack([part * (np.bincount(word) - 1), letter, part[:, None] * self.bits(points, word)]).astype(np.float32)
 
     def score(self, table: WordTable, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each document: characters, number of words with letters, bits a character by language."""
@@ -156,7 +163,37 @@ class LanguageModels:
         sums = np.zeros((words.docs, width))
         if len(full):
             sums[full] = np.add.reduceat(values[rows], edges[full], axis=0, dtype=np.float64)
-        return sums[:, 0], sums[:, 1], sums[:, 2:] / np.maximum(sums[:, :1], 1)
+        return sums[:, 0], sums[:, 1], sums[:, 2:] / np.maximum(sums[:, :1], FOREIGN_PART)
+
+    def rejects(self, n: np.ndarray, best: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """Whether texts of ``n`` characters take too many bits a character for language ``best``."""
+        if self.limits is None:
+            return np.zeros(len(n), bool)
+        return bits > self.limits[best, np.minimum(np.log2(np.maximum(n, 1)).astype(int), LENGTHS - 1)]
+
+
+def length_limits(n: np.ndarray, bits: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Most bits a character for texts of 1, 2, 4 and more characters, from the
+    characters and bits of each word of known texts.
+
+    Each text gives up to ``PASSAGES`` passages of each length, so a long one
+    counts no more than others; a text that is shorter counts as it is.
+    """
+    ends, taken = np.cumsum(n), np.append(0, np.cumsum(bits))
+    size = np.bincount(doc)
+    size = size[size > 0]
+    first, out = np.cumsum(size) - size, np.zeros(LENGTHS)
+    start = np.unique(first[:, None] + size[:, None] * np.arange(PASSAGES) // PASSAGES)
+    text = np.searchsorted(first, start, "right") - 1
+    last = (first + size)[text] - 1
+    before = ends[start] - n[start]
+    for k in range(LENGTHS):
+        end = np.searchsorted(ends, before + 2**k)
+        whole = (end <= last) | (start == first[text])
+        end = np.minimum(end, last)
+        out[k] = np.quantile(((taken[end + 1] - taken[start]) / np.maximum(ends[end] - before, FOREIGN_PART))[whole], QUANTILE)
+    # A shorter text is never held to less than a longer one.
+    return MARGIN * np.maximum.accumulate(out[::-1])[::-1]
 
 
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> LanguageModels:
@@ -180,15 +217,17 @@ def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: s
         words = words_of(*utf8(pa.array(texts[:fit], pa.string())))
         codes, first, counts = np.unique(words.codes, return_index=True, return_counts=True)
         models.append(CharacterModel.fit([words.text(i) for i in first], counts.astype(float)))
-        checks += list(texts[fit:])
-    found = LanguageModels(languages, models)
-    if checks:
-        words = words_of(*utf8(pa.array(checks, pa.string())))
-        n, _, bits = found.score(WordTable(found.word_rows, np.float32), words)
-        n, bits = np.maximum(n, 1), bits.min(axis=1)
-        long = n >= np.median(n)
-        found.limit = float(bits[long].max() * 1.25)
-        found.spread = float(np.max(np.abs(bits - bits[long].mean()) * np.sqrt(n)))
+        checks.append(texts[fit:])
+    found, limits = LanguageModels(languages, models), np.full((len(languages), LENGTHS), np.nan)
+    table = WordTable(found.word_rows, np.float32)
+    for i, texts in enumerate(checks):
+        words = words_of(*utf8(pa.array(texts, pa.string())))
+        if len(words.codes):
+            rows = table.find(words)
+            values = table.values[: len(table.rows) * (2 + len(languages))].reshape(-1, 2 + len(languages))[rows]
+            limits[i] = length_limits(values[:, 0].astype(float), values[:, 2 + i].astype(float), words.doc)
+    if not np.isnan(limits).all():  # a language without further texts gets the widest limits of the others
+        found.limits = np.where(np.isnan(limits), np.nanmax(limits, axis=0), limits)
     return found
 
 
@@ -222,7 +261,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, id_column: str =
                     # A lead of one bit a character counts like that of ten characters.
                     odds = np.exp2(-10 * (bits - least[:, None])).sum(axis=1)
                     score[known] = 1 / odds[known]
-                    out = ~known | (least > models.limit + models.spread / np.sqrt(np.maximum(n, 1)))
+                    out = ~known | models.rejects(n, bits.argmin(axis=1), least)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(names[best], pa.string()), pa.array(score), pa.array(out)], [id_column, "lang_pred", "score", "rejected"])
 
     rows = docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))

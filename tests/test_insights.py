@@ -78,6 +78,24 @@ def test_unusual_amounts_flag_the_outlier(spark):
     assert flagged == [6]
 
 
+def test_unusual_amounts_with_a_short_history(spark):
+    # Card 2 buys once at merchant 1, where card 1 often does; card 1 buys once
+    # at merchant 2; card 3 and merchant 3 have one purchase in all.
+    rows = [(1, 1, v) for v in ("10.00", "11.00", "10.50", "9.50", "10.20")]
+    rows += [(2, 1, "300.00"), (1, 2, "900.00"), (3, 3, "5000.00"), (4, 1, "10.40")]
+    star = Star(
+        dim_date=spark.createDataFrame([(1, dt.date(2025, 1, 1))], "date_id bigint, purchase_date date"),
+        dim_holder=spark.createDataFrame([(i, f"HOLDER {i}", "0001") for i in range(1, 5)], "holder_id bigint, holder_name string, card_last4 string"),
+        dim_category=spark.createDataFrame([(1, "X")], "category_id bigint, category_name string"),
+        dim_merchant=spark.createDataFrame([(i, f"LOJA {i}") for i in range(1, 4)], "merchant_id bigint, merchant_name string"),
+        fact_transaction=spark.createDataFrame(
+            [(i, h, m, 1, Decimal(v)) for i, (h, m, v) in enumerate(rows, 1)],
+            "transaction_id bigint, holder_id bigint, merchant_id bigint, date_id bigint, amount_brl decimal(18,2)",
+        ),
+    )
+    assert {r.transaction_id: r.history for r in unusual_amount_flags(star).collect()} == {6: 7, 7: 6, 8: 9}
+
+
 def brute_force_forecast(history):
     """Moving average of the last three months and a least-squares line
     over the last six, months without purchases counted as zero."""

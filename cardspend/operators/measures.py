@@ -19,6 +19,7 @@ from cardspend.functions import measures as M
 from cardspend.functions.money import MONEY, average_amount, share_of
 from cardspend.operators.reports import SINGLE_PAYMENT
 from cardspend.operators.star import Star
+from cardspend.session import materialize
 
 # Which dimension each sliceable attribute lives in, with its id column.
 ATTRIBUTE_DIMENSION = {
@@ -165,13 +166,16 @@ def dash_holder_share(star: Star) -> DataFrame:
     ).orderBy(F.desc("total_spend"), F.asc("holder_name"))
 
 
+def payment_type() -> Column:
+    return F.when(F.col("installment_count") == 1, F.lit(SINGLE_PAYMENT)).otherwise(F.lit(INSTALLMENTS_SPLIT))
+
+
 def dash_single_vs_installment(star: Star) -> DataFrame:
     """Purchases paid at once versus in installments (any other count,
     null included)."""
-    kind = F.when(F.col("installment_count") == 1, F.lit(SINGLE_PAYMENT)).otherwise(F.lit(INSTALLMENTS_SPLIT))
     agg = (
         star.fact_transaction.where(F.col("amount_brl") > 0)
-        .groupBy(kind.alias("payment_type"))
+        .groupBy(payment_type().alias("payment_type"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount_brl").alias("s"))
     )
     return agg.select(
@@ -214,3 +218,52 @@ def dash_overview_slicers(star: Star) -> DataFrame:
     keys = ["visual", "holder_choice", "year_choice", "category_name", "year", "month"]
     out = rows.groupBy(*keys).agg(F.sum("s").cast(MONEY).alias("total_spend"), F.sum("n").alias("purchase_count"))
     return out.withColumn("avg_ticket", average_amount(F.col("total_spend"), F.col("purchase_count")))
+
+
+def dash_detail_slicers(star: Star, top: int = 10) -> DataFrame:
+    """The holder and payment dashboards' data for every setting of the holder
+    and year slicers, unset (null) included.
+
+    Purchases are summed by what the visuals show first; each of these sums
+    then counts for the settings and visuals that show it. Of the merchants,
+    the ``top`` largest of each setting appear.
+    """
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("int")
+    purchases = star.fact_transaction.where("amount_brl > 0")
+    dates = star.dim_date.select("date_id", "year", "month", "weekday")
+    holders = star.dim_holder.select("holder_id", "holder_name")
+    amounts = F.sum("amount_brl").alias("s"), F.count(F.lit(1)).alias("n")
+
+    def settings(cells: DataFrame, *shown: Column) -> DataFrame:
+        """Sums of ``cells`` for each setting and each of the ``shown`` rows."""
+        years = F.when(F.col("year").isNull(), F.array(number)).otherwise(F.array(number, F.col("year")))
+        rows = cells.withColumn("holder_choice", F.explode(F.array(text, F.col("holder_name")))).withColumn("year_choice", F.explode(years))
+        rows = rows.select("holder_choice", "year_choice", F.explode(F.array(*shown)).alias("v"), "s", "n").select("v.*", "holder_choice", "year_choice", "s", "n")
+        keys = [c for c in rows.columns if c not in ("s", "n")]
+        return rows.groupBy(*keys).agg(F.sum("s").cast(MONEY).alias("total"), F.sum("n").alias("purchases"))
+
+    def row(visual: str, label: Column, year: Column = number, month: Column = number) -> Column:
+        return F.struct(F.lit(visual).alias("visual"), label.alias("label"), year.alias("year"), month.alias("month"))
+
+    cells = purchases.groupBy("holder_id", "date_id", payment_type().alias("payment_type")).agg(*amounts).join(holders, "holder_id").join(dates, "date_id")
+    cells = cells.groupBy("holder_name", "year", "month", "weekday", "payment_type").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    holder = F.col("holder_name")
+    few = materialize(settings(
+        cells,
+        row("holder_month", holder, F.col("year"), F.col("month")),
+        row("holder", holder),
+        row("payment", F.col("payment_type")),
+        row("weekday", F.col("weekday")),
+    ), "visuals")
+    by_merchant = purchases.groupBy("holder_id", "date_id", "merchant_id").agg(*amounts).join(holders, "holder_id").join(dates, "date_id")
+    by_merchant = by_merchant.groupBy("holder_name", "year", "merchant_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n")).join(star.dim_merchant, "merchant_id")
+    largest = Window.partitionBy("holder_choice", "year_choice").orderBy(F.desc("total"), "label")
+    merchants = settings(by_merchant, row("merchant", F.col("merchant_name"))).withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= top)
+    whole = few.where("visual = 'payment'").groupBy(F.col("holder_choice").alias("_h"), F.col("year_choice").alias("_y")).agg(F.sum("total").alias("_all"))
+    every = few.unionByName(merchants.drop("rank"))
+    same = F.col("holder_choice").eqNullSafe(F.col("_h")) & F.col("year_choice").eqNullSafe(F.col("_y"))
+    return every.join(whole, same).select(
+        "visual", "holder_choice", "year_choice", "label", "year", "month", "purchases", "total",
+        average_amount(F.col("total"), F.col("purchases")).alias("avg_ticket"),
+        share_of(F.col("total"), F.col("_all")).alias("share"),
+    )

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardspend.functions.money import MONEY
+from cardspend.functions.text import strip
 from cardspend.operators.keys import exclusive_running_sum
+from cardspend.operators.quality import with_registered_card
 from cardspend.sources.landing import rejection
 from cardspend.sources.schema import LOADABLE_STATUSES, RAW_FIELDS
 
@@ -294,6 +296,25 @@ def account_ledger(files: DataFrame, clean: DataFrame) -> DataFrame:
     return out.select(*STATEMENT, opening.cast(MONEY).alias("opening_balance"), "purchases_total", "credits_total", "closing_balance")
 
 
+def bill_split(lines: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each statement split among the registered holders of its cards.
+
+    ``lines`` are the current lines. Their card decides, whatever name they
+    carry; lines of unregistered cards form the part of nobody (null). The
+    registry is asked once for all lines of a card and day.
+    """
+    v = F.col("amount_brl")
+    sums = F.sum(F.when(v > 0, v)).alias("p"), F.sum(F.when(v < 0, v)).alias("c")
+    by_card = with_registered_card(lines.groupBy(*STATEMENT, "card_last4", "purchase_date").agg(*sums), cards)
+    by_card = by_card.groupBy(*STATEMENT, "card_id").agg(F.sum("p").alias("p"), F.sum("c").alias("c"))
+    holders = by_card.join(cards.select("card_id", strip("holder_name").alias("holder_name")), "card_id", "left")
+    purchases, credits = (F.coalesce(F.sum(x), F.lit(0)).cast(MONEY) for x in "pc")
+    out = holders.groupBy(*STATEMENT, "holder_name").agg(
+        F.count("card_id").alias("cards"), purchases.alias("purchases_total"), credits.alias("credits_total")
+    )
+    return out.withColumn("balance", (F.col("purchases_total") + F.col("credits_total")).cast(MONEY))
+
+
 def installment_schedule(clean: DataFrame) -> DataFrame:
     """Every installment still open with the month in which it is expected.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardspend.operators import approx, audit, clean, identity, insights, measures, quality, reports, statements
+from cardspend.operators import affinity, approx, audit, clean, identity, insights, levels, measures, quality, refunds, reports, statements, timelines, typos
 from cardspend.operators import star as star_ops
 from cardspend.operators.keys import with_dense_line_key
 from cardspend.plans import incremental, load
@@ -320,6 +320,11 @@ def dash_overview_slicers(spark: SparkSession, folder: str) -> DataFrame:
     return measures.dash_overview_slicers(_star(spark, folder))
 
 
+def dash_detail_slicers(spark: SparkSession, folder: str) -> DataFrame:
+    """The holder and payment dashboards' data for every choice of their slicers."""
+    return measures.dash_detail_slicers(_star(spark, folder))
+
+
 def report_pack(spark: SparkSession, folder: str) -> DataFrame:
     """All business reports stored over one published run, with their rows and totals."""
     run = warehouse.write_warehouse(_star(spark, folder), scratch_path(spark, "warehouse"))
@@ -397,6 +402,38 @@ def installment_commitments(spark: SparkSession, folder: str) -> DataFrame:
     return statements.installment_commitments(p.files, p.clean)
 
 
+def bill_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each statement split among the registered card holders."""
+    p = prepared(spark, folder)
+    return statements.bill_split(p.current(), p.landing.cards)
+
+
+def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credit with the purchase that it reverses."""
+    return refunds.refund_matches(prepared(spark, folder).current())
+
+
+def fx_rate_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase valued in US dollars at the latest rate seen by its date."""
+    return timelines.fx_rate_in_force(prepared(spark, folder).current())
+
+
+def card_holder_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Who held each card from when to when."""
+    return timelines.card_holder_history(prepared(spark, folder).current())
+
+
+def spending_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Three or more charges by one merchant on one card within days."""
+    return timelines.spending_bursts(prepared(spark, folder).current())
+
+
+def spend_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements from which a holder's spending stays on another level."""
+    p = prepared(spark, folder)
+    return levels.spend_change_points(p.files, p.current())
+
+
 # ---- quality ----------------------------------------------------------------
 
 
@@ -522,6 +559,17 @@ def merchant_cluster_spend(spark: SparkSession, folder: str) -> DataFrame:
     return insights.merchant_cluster_spend(_star(spark, folder))
 
 
+def merchant_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants whose names are one or two typing errors apart."""
+    return typos.merchant_typos(insights.merchant_cluster_spend(_star(spark, folder)))
+
+
+def merchant_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants favoured by the customers of the tenth largest merchant."""
+    lines = prepared(spark, folder).current()
+    return affinity.merchant_affinity(lines, affinity.nth_merchant(lines, 10))
+
+
 def merchant_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Descriptor variants grouped into canonical merchants."""
     return insights.merchant_name_clusters(_star(spark, folder))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardspend.operators.clean import clean_statement_lines
 from cardspend.operators.star import Star, build_star
+from cardspend.operators.statements import winning_files
 from cardspend.session import materialize
 from cardspend.sources.csv_files import read_statement_folder
 from cardspend.sources.landing import Landing, classify_files, kept_lines, missing_as_null, read_landing, require_statement_files
@@ -40,6 +41,14 @@ class PreparedLoad:
             self._stored["raw"] = materialize(kept_lines(self.landing, classified=self.files), "raw_lines")
         return self._stored["raw"]
 
+    def current(self) -> DataFrame:
+        """The cleaned lines that count today: of each statement, those of the
+        file that replaced the others. Stored on first use."""
+        if "current" not in self._stored:
+            winners = winning_files(self.files).select("source_file")
+            self._stored["current"] = materialize(self.clean.join(winners, "source_file", "left_semi"), "current_lines")
+        return self._stored["current"]
+
 
 def open_landing(spark: SparkSession, folder: str) -> Landing:
     """The landed tables of ``folder`` or, where it has none, the statement

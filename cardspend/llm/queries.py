@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from cardspend.llm.decontamination import find_leaks
 from cardspend.llm.language_id import fit_languages, identify_language
 from cardspend.llm.lm import score_texts
+from cardspend.llm.main_text import extract_main_text
 from cardspend.llm.neighbours import build_index, search_index, usable_vectors
 from cardspend.llm.ngram_join import near_duplicates
 from cardspend.llm.packing import pack_documents
 from cardspend.llm.quality import fit_quality, score_quality
 from cardspend.llm.repeats import remove_repeats
+from cardspend.llm.search import search_documents
 from cardspend.llm.shards import shard_documents
 from cardspend.llm.tokens import tokenizer_path
 from cardspend.llm.warc import archive_pages
@@ -94,3 +96,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest vectors to every hundredth one, among all."""
     vectors = usable_vectors(table(spark, folder, "embeddings"))
     return search_index(build_index(vectors, NEIGHBOURS + 1), vectors.where("vec_id % 100 = 0"), NEIGHBOURS)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(table(spark, folder, "pages"))
+
+
+def item_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from cardspend.llm.blocks import PART, bucket_edges, each_block, in_blocks, joined_sums, parts, sums, unpacked
 from cardspend.llm.merging import merge_prefix_coded
@@ -27,6 +28,14 @@ from cardspend.session import materialize
 
 LENGTH, GRAM = 50, 30
 REACH = LENGTH - GRAM
+#: Buckets of suffixes per block: a suffix takes some 700 bytes while it is merged.
+BUCKETS = 5
+#: Suffixes that start with bytes of so many documents go to several tasks.
+MANY = 255
+#: These split by how far before the suffix the strings start. In each range, the
+#: bytes that all its strings have decide the task. What comes before or after a
+#: passage varies, so either that spreads the suffixes or few different ones remain.
+RANGES = ((0, 1), (2, 4), (5, 9), (10, 15), (16, 18), (19, 20))
 NO_DOC = np.iinfo(np.int64).max
 
 
@@ -58,13 +67,22 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def counted(codes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes, and 2 for those in several documents, else 1."""
+    """Distinct codes, and the number of documents with each. ``doc`` ascends."""
     if not len(codes):
         return codes, np.zeros(0, np.int64)
     order = np.argsort(codes, kind="stable")
     codes, doc = codes[order], doc[order]
-    start = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-    return codes[start], 1 + (np.minimum.reduceat(doc, start) < np.maximum.reduceat(doc, start))
+    new = np.append(True, codes[1:] != codes[:-1])
+    start = np.flatnonzero(new)
+    return codes[start], np.add.reduceat((new | np.append(True, doc[1:] != doc[:-1])).astype(np.int64), start)
+
+
+def row_codes(rows: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each row."""
+    codes = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        codes = codes * np.uint64(0x9E3779B97F4A7C15) + column + np.uint64(1)
+    return mixed(codes)
 
 
 class Suffixes:
@@ -77,26 +95,50 @@ class Suffixes:
         place, doc, codes, around = anchors(self.data, self.offsets)
         distinct, _ = counted(codes, doc)
         times = joined_sums(often, np.uint8)
-        keep = times[np.searchsorted(distinct, codes)] > 1 if len(distinct) else np.zeros(0, bool)
-        self.place, self.doc = place[keep], doc[keep]
-        _, first, self.suffix = np.unique(around[keep], return_index=True, return_inverse=True)
-        at, of = self.place[first], self.doc[first]
-        self.left = np.minimum(at - self.offsets[of], REACH).astype(np.uint8)
-        self.right = np.minimum(self.offsets[of + 1] - at, LENGTH).astype(np.uint8)
-        padded = np.concatenate([np.zeros(REACH, np.uint8), self.data, np.zeros(LENGTH, np.uint8)])
-        around = np.lib.stride_tricks.sliding_window_view(padded, REACH + LENGTH)[at]
-        column = np.arange(REACH + LENGTH)
-        inside = (column >= REACH - self.left[:, None].astype(int)) & (column < REACH + self.right[:, None].astype(int))
-        around = np.where(inside, around, np.uint8(0))
-        self.bucket = np.searchsorted(bucket_edges(buckets), codes[keep][first], "right") - 1
-        strings = np.ascontiguousarray(around[:, REACH:]).view(f"S{LENGTH}").reshape(-1)
-        order = np.argsort(strings, kind="stable")
+        times = times[np.searchsorted(distinct, codes)] if len(distinct) else np.zeros(0, np.uint8)
+        places, docs, suffixes, texts, lefts, rights, keys = found = [[] for _ in range(7)]
+        before = 0
+        for near, far, chosen in [(0, REACH, (times > 1) & (times < MANY)), *((*r, times == MANY) for r in RANGES)]:
+            # Strings of this range start ``near`` to ``far`` bytes before the place.
+            at, of = place[chosen], doc[chosen]
+            left, right = np.minimum(at - self.offsets[of], far), np.minimum(self.offsets[of + 1] - at, LENGTH - near)
+            fits = np.maximum(near, LENGTH - right) <= left
+            at, of, left, right = at[fits], of[fits], left[fits].astype(np.uint8), right[fits].astype(np.uint8)
+            if far - near == REACH:
+                _, first, suffix = np.unique(around[chosen][fits], return_index=True, return_inverse=True)
+                text, key = self.bytes_around(at[first], left[first], right[first]), codes[chosen][fits][first]
+            else:
+                text = self.bytes_around(at, left, right)
+                same = row_codes(text) + mixed(left.astype(np.uint64) << np.uint64(8) | right)
+                _, first, suffix = np.unique(same, return_index=True, return_inverse=True)
+                text = text[first]
+                key = row_codes(text[:, REACH - near : REACH + LENGTH - far])
+            for kept, x in zip(found, (at, of, suffix + before, text, left[first], right[first], key), strict=True):
+                kept.append(x)
+            before += len(first)
+        self.place, self.doc, self.suffix, self.left, self.right, keys = map(np.concatenate, (places, docs, suffixes, lefts, rights, keys))
+        # These are the largest arrays of a block, so no second copy stays.
+        around, text = np.concatenate(texts), None
+        texts.clear()
+        self.bucket = np.searchsorted(bucket_edges(buckets), keys, "right") - 1
+        order = np.argsort(np.ascontiguousarray(around[:, REACH:]).view(f"S{LENGTH}").reshape(-1), kind="stable")
         order = order[np.argsort(self.bucket[order], kind="stable")]
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         self.suffix = back[self.suffix]
         self.around, self.left, self.right, self.bucket = around[order], self.left[order], self.right[order], self.bucket[order]
 
+    def bytes_around(self, at: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rows of the ``left`` bytes before each place and the ``right`` bytes
+        from there on, with zeros around them."""
+        out = np.zeros((len(at), REACH + LENGTH), np.uint8)
+        column = np.arange(-REACH, LENGTH)
+        for i in range(0, len(at), 1 << 14):
+            rows = slice(i, i + (1 << 14))
+            inside = (column >= -left[rows, None].astype(int)) & (column < right[rows, None])
+            out[rows][inside] = self.data[(at[rows, None] + column)[inside]]
+        return out
+
     def documents(self) -> tuple[np.ndarray, np.ndarray]:
         """Smallest and largest id with each suffix."""
         order = np.argsort(self.suffix, kind="stable")
@@ -105,19 +147,19 @@ class Suffixes:
         return (np.minimum.reduceat(ids, start), np.maximum.reduceat(ids, start)) if len(ids) else (ids, ids)
 
 
-def front_coded(strings: np.ndarray) -> tuple[np.ndarray, bytes]:
+def front_coded(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes that each row shares with the one before, and the others."""
     differ = np.ones((len(strings), strings.shape[1] + 1), bool)
     differ[1:, :-1] = strings[1:] != strings[:-1]
     shared = differ.argmax(axis=1)
     shared[:1] = 0
-    return shared.astype(np.uint8), strings[np.arange(strings.shape[1]) >= shared[:, None]].tobytes()
+    return shared.astype(np.uint8), strings[np.arange(strings.shape[1]) >= shared[:, None]]
 
 
-def decoded(shared: np.ndarray, rest: bytes, length: int) -> np.ndarray:
+def decoded(shared: np.ndarray, rest: np.ndarray, length: int) -> np.ndarray:
     own = np.arange(length) >= shared[:, None]
     out = np.zeros(own.shape, np.uint8)
-    out[own] = np.frombuffer(rest, np.uint8)
+    out[own] = rest
     source = np.maximum.accumulate(np.where(own, np.arange(len(own))[:, None], 0), axis=0)
     return np.take_along_axis(out, source, axis=0)
 
@@ -138,14 +180,15 @@ def merge_suffixes(runs: pa.Table) -> pa.Table:
     document with that string. Reaches with a smaller document than the
     suffix's largest go back as ranges."""
     runs = runs.sort_by("block")
-    arrays = {name: [np.frombuffer(x.as_buffer(), np.int64 if name in ("low", "high") else np.uint8) for x in runs[name]] for name in ("shared", "left", "right", "low", "high")}
-    strings = [decoded(s, r.as_py(), LENGTH) for s, r in zip(arrays["shared"], runs["rest"], strict=True)]
+    kinds = {"low": np.int64, "high": np.int64}
+    arrays = {name: [np.frombuffer(decompress(x.as_py()), kinds.get(name, np.uint8)) for x in runs[name]] for name in runs.column_names[2:]}
+    strings = [decoded(s, r, LENGTH) for s, r in zip(arrays["shared"], arrays["rest"], strict=True)]
     texts = [[raw[i : i + LENGTH] for i in range(0, len(raw), LENGTH)] for raw in (s.tobytes() for s in strings)]
     run, shared = merge_prefix_coded(texts, [s.tolist() for s in arrays["shared"]], LENGTH)
     order = np.argsort(np.argsort(run, kind="stable"), kind="stable")
     shared = np.array(shared)
     left, right, low, high = (np.concatenate(arrays[x])[order] for x in ("left", "right", "low", "high"))
-    before = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, REACH) for x in runs["before"]])[order]
+    before = np.concatenate(arrays["before"]).reshape(-1, REACH)[order]
     least = np.full((len(order), REACH + 1), NO_DOC)
     codes = np.zeros(len(order), np.uint64)
     for reach in range(REACH + 1):
@@ -189,7 +232,7 @@ def removed_bytes(suffixes: Suffixes, known: pa.Table) -> np.ndarray:
         later = suffixes.ids[suffixes.doc[at]] > np.frombuffer(row["known"], np.int64)[part]
         np.add.at(edges, suffixes.place[at][later] - far[later], 1)
         np.add.at(edges, suffixes.place[at][later] - near[later] + LENGTH, -1)
-    return np.cumsum(edges[:-1]) > 0
+    return np.cumsum(edges[:-1], out=edges[:-1]) > 0
 
 
 def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
@@ -211,24 +254,25 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     dealt, blocks = in_blocks(docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text")))
+    buckets = BUCKETS * blocks
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in each_block(batches):
             _, doc, codes, _ = anchors(*utf8(texts["text"]))
             yield parts(block, *counted(codes, doc), blocks)
 
-    often = materialize(sums(dealt.mapInArrow(count, PART), most=2).select("block", "bucket", "sums"), "sums")
+    often = materialize(sums(dealt.mapInArrow(count, PART), most=MANY).select("block", "bucket", "sums"), "sums")
 
     def send(block: pa.Table, sent: pa.Table) -> pa.Table:
-        own = Suffixes(unpacked(block["docs"][0]), sent, blocks)
+        own = Suffixes(unpacked(block["docs"][0]), sent, buckets)
         low, high = own.documents()
-        edges = np.searchsorted(own.bucket, np.arange(blocks + 1))
+        edges = np.searchsorted(own.bucket, np.arange(buckets + 1))
         rows = []
         for bucket in np.unique(own.bucket).tolist():
             part = slice(edges[bucket], edges[bucket + 1])
             arrays = (own.around[part, :REACH], own.left[part], own.right[part], low[part], high[part])
             shared, rest = front_coded(own.around[part, REACH:])
-            rows.append((bucket, block["block"][0].as_py(), shared.tobytes(), rest, *(x.tobytes() for x in arrays)))
+            rows.append((bucket, block["block"][0].as_py(), *(compress(x.tobytes(), 1) for x in (shared, rest, *arrays))))
         return _table(rows, RUN)
 
     runs = dealt.groupBy("block").cogroup(often.groupBy("block")).applyInArrow(send, RUN)
@@ -236,7 +280,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def cut(block: pa.Table, sent: pa.Table) -> pa.Table:
         texts = unpacked(block["docs"][0])
-        own = Suffixes(texts, sent.filter(sent["sums"].is_valid()), blocks)
+        own = Suffixes(texts, sent.filter(sent["sums"].is_valid()), buckets)
         gone = removed_bytes(own, sent.filter(sent["suffix"].is_valid()))
         if characters:
             gone = whole_characters(own.data, gone)

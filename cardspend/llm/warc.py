@@ -41,6 +41,11 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.upper(F.concat(*parts)), digits, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def utc_text(time: str) -> Column:
+    """A timestamp as text in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
 def url_key(url: str | None) -> str:
     """Key that sorts captures by site: host names from the top domain down,
     without "www", then the rest in lower case without the fragment."""
@@ -77,7 +82,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x1f]+", "")),
-        line("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", utc_text("captured_at")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))),
         line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to"), F.lit(">"))),
         line("WARC-Profile", F.when(again, PROFILE)),
@@ -87,8 +92,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
         block,
     )
     archives = max(1, -(-size // ARCHIVE_BYTES))
-    dealt = pages.join(revisits, "page_id", "left").select(record.alias("value")).repartition(archives)
-    dealt.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+    # Payloads are dealt to their archives once; the join finds them there.
+    dealt = pages.repartition(archives, "page_id").join(revisits.repartition(archives, "page_id"), "page_id", "left")
+    dealt.select(record.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def read_records(archive: bytes) -> Iterator[tuple]:
@@ -127,7 +133,7 @@ def capture_histories(archives: DataFrame, pages: DataFrame) -> DataFrame:
     """
     ranges = max(1, -(-pages.count() // RANGE_ROWS))
     share = int(min(1.0, 40 * ranges / max(1, ranges * RANGE_ROWS)) * (1 << 30)) if ranges > 1 else 0
-    drawn = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < share).select("url", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"), "page_id").collect()
+    drawn = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) < share).select("url", utc_text("captured_at"), "page_id").collect()
     keys = sorted((url_key(url), date or "", page) for url, date, page in drawn)
     limits = [keys[i * len(keys) // ranges] for i in range(1, ranges)] if keys else []
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardspend.operators import affinity, approx, audit, clean, identity, insights, levels, measures, quality, refunds, reports, statements, timelines, typos
 from cardspend.operators import star as star_ops
 from cardspend.operators.keys import with_dense_line_key
-from cardspend.plans import incremental, load
+from cardspend.plans import incremental, load, maintained
 from cardspend.plans.load import prepared
 from cardspend.session import materialize, scratch_path
 from cardspend.sources import landing as src
@@ -386,6 +386,23 @@ def restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def maintained_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly purchase totals kept up to date month by month as files arrive,
+    with every change; the first month is delivered twice."""
+    p = prepared(spark, folder)
+    month = F.date_format("received_at", "yyyy-MM-01").alias("batch")
+    files = materialize(statements.loadable(p.files).select(*maintained.FILE, month), "files")
+    # Dealt by month of arrival once, so each batch reads its own lines only.
+    lines = materialize(p.clean.select(*maintained.FILE, "card_last4", "purchase_date", "amount_brl", month), "lines", ["batch"])
+    figures = maintained.MaintainedFigures(spark, scratch_path(spark, "maintained"))
+    batches = [r[0] for r in files.select("batch").distinct().orderBy("batch").collect()]
+    for batch in batches + batches[:1]:
+        of = F.col("batch") == batch
+        figures.apply(batch, files.where(of), lines.where(of), {"months": maintained.monthly_changes})
+    log = figures.read("months")
+    return log.select(F.to_date("batch").alias("batch_month"), "year", "month", "purchases", "total", "change")
+
+
 def out_of_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files that landed after a later statement of the same account."""
     return statements.out_of_order_files(src.read_landing(spark, folder).files)

@@ -57,16 +57,20 @@ def read_landed(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def loadable_line(names_col: str = "header_text") -> F.Column:
-    """A line of a statement file with an acceptable header and a field
-    count matching it."""
+def loadable_file(names_col: str = "header_text") -> F.Column:
+    """A file named like a statement with an acceptable header."""
     name = file_name("source_file")
     names = header_names(names_col)
     good_name = name.startswith(STATEMENT_NAME_PREFIX) & name.endswith(STATEMENT_NAME_SUFFIX)
     good_header = (F.size(F.array_distinct(names)) == F.size(names)) & ~F.exists(
         names, lambda n: ~n.isin(*KNOWN_HEADERS)
     )
-    return good_name & good_header & (csv_field_count("raw_line") == F.size(names))
+    return good_name & good_header
+
+
+def loadable_line(names_col: str = "header_text") -> F.Column:
+    """A line of such a file with a field count matching its header."""
+    return loadable_file(names_col) & (csv_field_count("raw_line") == F.size(header_names(names_col)))
 
 
 def cleaned_lines(landed: DataFrame) -> DataFrame:

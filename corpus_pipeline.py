@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, as stored in
 between, and the folder with the other tables. All but the last return the
-columns of documents.
+columns of documents. Null and empty texts have no letters and go in the first
+stage; the others keep them. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -40,9 +41,11 @@ def first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Cut passages out of texts that documents with a smaller id have too."""
     kept = remove_repeats(docs, characters=True).where("n_removed > 0")
     kept = kept.select("doc_id", F.col("kept").cast("string").alias("_kept"))
-    text = F.coalesce("_kept", "text")
-    cut = docs.join(kept, "doc_id", "left").withColumn("text", text)
-    return cut.withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast("long")).select(docs.columns)
+    text = {"text": F.coalesce("_kept", "text")}
+    if "n_chars" in docs.columns:
+        length = F.char_length("_kept").cast(docs.schema["n_chars"].dataType)
+        text["n_chars"] = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(length)
+    return docs.join(kept, "doc_id", "left").withColumns(text).select(docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

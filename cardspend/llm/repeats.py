@@ -13,6 +13,7 @@ string is known.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +78,15 @@ def counted(codes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return codes[start], np.add.reduceat((new | np.append(True, doc[1:] != doc[:-1])).astype(np.int64), start)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. A worker that waits for its next task
+    would keep it, at the cost of those at work beside it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def row_codes(rows: np.ndarray) -> np.ndarray:
     """Hash of the bytes of each row."""
     codes = np.zeros(len(rows), np.uint64)
@@ -259,13 +269,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in each_block(batches):
             _, doc, codes, _ = anchors(*utf8(texts["text"]))
-            yield parts(block, *counted(codes, doc), blocks)
+            codes, counts = counted(codes, doc)
+            give_back_memory()
+            yield parts(block, codes, counts, blocks)
 
     often = materialize(sums(dealt.mapInArrow(count, PART), most=MANY).select("block", "bucket", "sums"), "sums")
 
     def send(block: pa.Table, sent: pa.Table) -> pa.Table:
         own = Suffixes(unpacked(block["docs"][0]), sent, buckets)
         low, high = own.documents()
+        give_back_memory()
         edges = np.searchsorted(own.bucket, np.arange(buckets + 1))
         rows = []
         for bucket in np.unique(own.bucket).tolist():
@@ -282,6 +295,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         texts = unpacked(block["docs"][0])
         own = Suffixes(texts, sent.filter(sent["sums"].is_valid()), buckets)
         gone = removed_bytes(own, sent.filter(sent["suffix"].is_valid()))
+        give_back_memory()
         if characters:
             gone = whole_characters(own.data, gone)
         offsets = own.offsets

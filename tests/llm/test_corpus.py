@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardspend.llm.blocks import in_blocks
 from cardspend.llm.decontamination import ItemIndex, find_leaks
 from cardspend.llm.language_id import fit_languages, identify_language
-from cardspend.llm.lm import TextKinds, id_counts, score_texts, text_ids
+from cardspend.llm.lm import TextKinds, group_shares, groups_together, id_counts, score_texts, text_ids, together
 from cardspend.llm.merging import merge_prefix_coded, merge_runs
 from cardspend.llm.neighbours import build_index, search_index, usable_vectors
 from cardspend.llm.ngram_join import near_duplicates
@@ -168,6 +168,14 @@ def test_ids_count_in_all_training_texts(spark):
     assert counts.sum(axis=0).tolist() == np.bincount(ids, minlength=50_300).tolist()
 
 
+def test_kinds_come_from_all_training_texts(spark):
+    texts = [f"word{i} word{i % 7} the" for i in range(1_200)]
+    rows = [(i, t, i % 6 > 0) for i, t in enumerate(texts)]
+    blocks, _ = in_blocks(spark.createDataFrame(rows, "id long, text string, training boolean").repartition(3))
+    own = words_of(*utf8(pa.array([t for _, t, training in rows if training])))
+    assert groups_together(blocks) == pytest.approx(together(group_shares(own)))
+
+
 def test_languages_and_quality(spark, docs, none):
     marked = docs.withColumn("lang", F.when(F.length("text") > 100, "aa"))
     other = spark.createDataFrame([(1000 + i, "wok kopy quiz vex " * 9, "bb") for i in range(40)], "doc_id long, text string, lang string")

@@ -37,3 +37,13 @@ def test_fact_numbering_window_is_partitioned(spark, small_dir):
     numbering = [line for line in text.splitlines() if "row_number()" in line]
     assert numbering and all("windowspecdefinition(_file" in line for line in numbering)
     assert "Python" not in text
+
+
+def test_fact_numbering_moves_ids_not_names(spark, small_dir):
+    from cardspend.operators.star import build_fact
+
+    p = prepared(spark, small_dir)
+    dims = {k: v for k, v in p.star.tables().items() if k != "fact_transaction"}
+    text = build_fact(p.clean, dims)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    numbering = next(i for i, line in enumerate(text) if "Window" in line and "row_number()" in line)
+    assert "merchant_id" in text[numbering + 1] and "merchant_name" not in text[numbering + 1]

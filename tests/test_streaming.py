@@ -2,6 +2,7 @@
 All holders, merchants, cards and amounts are made up for the test."""
 
 import datetime as dt
+import glob
 import tempfile
 from decimal import Decimal
 
@@ -65,3 +66,13 @@ def test_ingest_is_exactly_once_across_restarts(spark):
         "conta_1/Fatura_2025-01-10.csv": (3, Decimal("75.00"), None, Decimal("75.00")),
         "conta_1/Fatura_2025-02-10.csv": (2, Decimal("30.00"), Decimal("-40.00"), Decimal("-10.00")),
     }
+
+
+def test_stream_keeps_its_state_on_disk(spark):
+    base = tempfile.mkdtemp(prefix="cardspend-test-state-")
+    land(spark, f"{base}/landing", feed_rows("conta_1/Fatura_2025-01-10.csv", 1, dt.date(2025, 1, 10), dt.datetime(2025, 1, 12),
+                                             ["05/01/2025;ANA;0001;Lazer;LOJA UM;Única;0;0;10.00"]))
+    before = spark.conf.get(f"{st.STATE_STORE}.providerClass")
+    st.start_ingest(st.read_landed(spark, f"{base}/landing"), f"{base}/ingested", f"{base}/ck").awaitTermination()
+    assert glob.glob(f"{base}/ck/state/0/*/*.zip")  # a version of the store on disk; the one in memory writes .delta
+    assert spark.conf.get(f"{st.STATE_STORE}.providerClass") == before

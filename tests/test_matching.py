@@ -12,7 +12,7 @@ import pytest
 from cardspend.operators.affinity import merchant_affinity, nth_merchant
 from cardspend.operators.levels import level_starts
 from cardspend.operators.refunds import refund_matches
-from cardspend.operators.typos import similar_names
+from cardspend.operators.typos import name_keys, similar_names
 from cardspend.sources.sharing import merchants_naming_holders, write_shareable
 
 LINE = "source_file string, line_no int, account_id long, card_last4 string, merchant_name string, purchase_date date, amount_brl decimal(18,2)"
@@ -79,6 +79,26 @@ def test_similar_names(spark):
     assert len(found) == len(near) > 100
 
 
+def test_padded_names_share_few_keys(spark):
+    """Names padded to one length only meet those that they resemble."""
+    names = [f"LOJA {a}{b} REF " + "0" * 240 + f"{i:05d}" for i, (a, b) in enumerate(itertools.product("ABCDEFGHIJ", "KLMNOPQRST"), 10007)]
+    # About as many runs as divide the two kinds of keys.
+    draw = random.Random(3)
+    for length in range(54, 68):
+        name = "".join("abcdefg"[(i * 3 + draw.randrange(2)) % 7] * 2 for i in range(length))
+        names += [name, name[:20] + "x" + name[21:], name[:31] + "y" + name[31:50] + "z" + name[50:]]
+    names = sorted(set(names))
+    df = spark.createDataFrame([(n,) for n in names], "merchant string")
+    padded, others = [n for n in names if n[0] == "L"], [n for n in names if n[0] != "L"]
+    # Padded names have the same length and differ in place, so replacements suffice.
+    near = {(a, b) for a, b in itertools.combinations(padded, 2) if sum(map(str.__ne__, a, b)) <= 2}
+    near |= {(a, b) for a, b in itertools.combinations(others, 2) if abs(len(a) - len(b)) <= 2 and edits(a, b) <= 2}
+    assert {(r.a, r.b) for r in similar_names(df, "merchant").collect()} == near
+    keys = name_keys(df.where("merchant like 'LOJA%'"), "merchant")
+    assert keys.rdd.getNumPartitions() > 1
+    assert keys.groupBy("key").count().agg({"count": "max"}).first()[0] <= 20
+
+
 def test_affinity_solves_the_walk(spark, lines):
     merchants = [f"m{i}" for i in range(12)]
     draw = random.Random(1)

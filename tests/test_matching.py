@@ -9,10 +9,11 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from cardspend.operators.affinity import merchant_affinity, nth_merchant
+from cardspend.operators.affinity import merchant_affinity, nth_merchant, one_step
 from cardspend.operators.levels import level_starts
 from cardspend.operators.refunds import refund_matches
 from cardspend.operators.typos import name_keys, similar_names
+from cardspend.session import materialize
 from cardspend.sources.sharing import merchants_naming_holders, write_shareable
 
 LINE = "source_file string, line_no int, account_id long, card_last4 string, merchant_name string, purchase_date date, amount_brl decimal(18,2)"
@@ -99,6 +100,17 @@ def test_padded_names_share_few_keys(spark):
     assert keys.groupBy("key").count().agg({"count": "max"}).first()[0] <= 20
 
 
+def test_affinity_step_moves_no_purchases(spark):
+    rows = [(i % 50, str(i % 3), f"m{i % 7}", 0.5, 0.5) for i in range(900)]
+    links = spark.createDataFrame(rows, "account_id long, card_last4 string, merchant_name string, out double, back double")
+    links = links.repartition("account_id", "card_last4").sortWithinPartitions("account_id", "card_last4").persist()
+    links.count()
+    scores = materialize(spark.createDataFrame([("m1", 1.0)], "merchant_name string, x double"))
+    plan = one_step(links, scores)._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    links.unpersist()
+    assert "hashpartitioning(merchant_name" in plan and "hashpartitioning(account_id" not in plan
+
+
 def test_affinity_solves_the_walk(spark, lines):
     merchants = [f"m{i}" for i in range(12)]
     draw = random.Random(1)

@@ -47,3 +47,13 @@ def test_fact_numbering_moves_ids_not_names(spark, small_dir):
     text = build_fact(p.clean, dims)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     numbering = next(i for i, line in enumerate(text) if "Window" in line and "row_number()" in line)
     assert "merchant_id" in text[numbering + 1] and "merchant_name" not in text[numbering + 1]
+
+
+def test_only_files_with_repeats_are_searched_for_copies(spark, small_dir):
+    from cardspend.sources.landing import kept_lines
+
+    p = prepared(spark, small_dir)
+    text = kept_lines(p.landing, classified=p.files)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    search = next(i for i, line in enumerate(text) if "Window" in line and "row_number()" in line)
+    assert any("LeftSemi" in line for line in text[search : search + 4])
+    assert any("LeftAnti" in line for line in text)

@@ -6,6 +6,8 @@ import glob
 import tempfile
 from decimal import Decimal
 
+from cardspend.sources.landing import rejection
+from cardspend.sources.schema import BYTE_ORDER_MARK
 from cardspend.streaming import statements as st
 
 HEADER = "Data de Compra;Nome no Cartão;Final do Cartão;Categoria;Descrição;Parcela;Valor (em US$);Cotação (em R$);Valor (em R$)"
@@ -76,3 +78,17 @@ def test_stream_keeps_its_state_on_disk(spark):
     st.start_ingest(st.read_landed(spark, f"{base}/landing"), f"{base}/ingested", f"{base}/ck").awaitTermination()
     assert glob.glob(f"{base}/ck/state/0/*/*.zip")  # a version of the store on disk; the one in memory writes .delta
     assert spark.conf.get(f"{st.STATE_STORE}.providerClass") == before
+
+
+def test_streams_accept_the_files_that_the_load_accepts(spark):
+    headers = [HEADER, BYTE_ORDER_MARK + HEADER, "Categoria", "Categoria;Categoria", HEADER + ";", HEADER + ";Outra", "", "categoria"]
+    names = ["conta_1/Fatura_1.csv", "Fatura_1.csv", "Fatura_1.csv/", "conta_1/fatura_1.csv", "Fatura_1.csv/nota.txt", "Fatura_1.txt"]
+    files = spark.createDataFrame([(n, h) for n in names for h in headers], "source_file string, header_text string")
+    judged = files.select("source_file", "header_text", st.loadable_file().alias("stream"), rejection().isNull().alias("load"))
+    rows = judged.collect()
+    assert [r for r in rows if r.stream != r.load] == []
+    assert {(r.source_file, r.header_text) for r in rows if r.stream} == {(n, h) for n in names[:2] for h in headers[:3]}
+    # Asked of every line that arrives, so the header is taken apart once: in
+    # one place with a byte-order mark, in another without.
+    plan = files.select(st.loadable_file())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2

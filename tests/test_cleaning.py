@@ -99,6 +99,12 @@ def test_installments(spark):
         assert (r.installment_number, r.installment_count) == cases[r.installment_text], r.installment_text
 
 
+def test_installment_text_is_matched_once_for_each_number(spark):
+    df = one_column(spark, "installment_text", ["2/6"])
+    plan = clean.split_installments(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("RLIKE") <= 2
+
+
 def test_clean_statement_lines_keeps_every_line(spark):
     rows = [
         ("f.csv", 1, "05/03/2025", "A", "0042", "Livros", "LOJA", "Única", "0", "0", "10.00"),

@@ -43,6 +43,26 @@ def test_category_model_beats_descriptor_baseline(spark, small_dir):
     assert acc["model"] >= acc["baseline"] - 0.01
 
 
+def test_category_model_folds_each_descriptor_once(spark, monkeypatch):
+    lines = [("LOJA UM", "Lazer", 1)] * 3 + [("LOJA UM - FILIAL 2", "Casa", 1)] * 2 + [("LOJA UM - FILIAL 3", "Casa", 2)] * 2
+    train = spark.createDataFrame(lines, "merchant_name string, category_name string, account_id long")
+    folded = spark.sparkContext.accumulator(0)
+
+    def fold(name):
+        def count(text: str) -> str:
+            folded.add(1)
+            return text.split(" - ")[0]
+
+        return F.udf(count).asNondeterministic()(name)
+
+    monkeypatch.setattr(insights, "canonical_merchant", fold)
+    model = insights.category_model(train)
+    assert folded.value == 3
+    assert [tuple(r) for r in model["canonical"].collect()] == [("LOJA UM", "Casa")]
+    assert {tuple(r) for r in model["account"].collect()} == {(1, "Lazer"), (2, "Casa")}
+    assert model["overall"].first()[0] == "Casa"
+
+
 def test_predictions_cover_every_uncategorized_line(spark, small_dir):
     clean = prepared(spark, small_dir).clean
     targets = clean.where(F.col("category_name") == "Não categorizado")

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardspend.llm.blocks import in_blocks
+from cardspend.llm.blocks import bucket_edges, in_blocks
 from cardspend.llm.decontamination import ItemIndex, find_leaks
 from cardspend.llm.language_id import fit_languages, identify_language
 from cardspend.llm.lm import TextKinds, group_shares, groups_together, id_counts, score_texts, text_ids, together
@@ -23,7 +23,7 @@ from cardspend.llm.neighbours import build_index, search_index, usable_vectors
 from cardspend.llm.ngram_join import near_duplicates
 from cardspend.llm.packing import pack_documents, plan
 from cardspend.llm.quality import fit_quality, score_quality
-from cardspend.llm.repeats import remove_repeats
+from cardspend.llm.repeats import anchors, remove_repeats
 from cardspend.llm.shards import shard_documents
 from cardspend.llm.tokens import tokenizer_path
 from cardspend.llm.warc import archive_pages
@@ -107,6 +107,13 @@ def test_repeats(docs, none, rows):
     assert remove_repeats(none).count() == 0
 
 
+def test_repeats_fill_all_buckets_alike():
+    text = "".join(random.Random(2).choices("abcdefgh ", k=200_000))
+    _, _, codes, _ = anchors(*utf8(pa.array([text])))
+    sizes = np.bincount(np.searchsorted(bucket_edges(20), codes, "right") - 1, minlength=20)
+    assert sizes.max() < 1.5 * sizes.mean()
+
+
 def test_merging():
     draw = random.Random(2)
     runs = [sorted(bytes(draw.choices(b"ab", k=8)) for _ in range(n)) for n in (1, 9, 30, 4, 17)]

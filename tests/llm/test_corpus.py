@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardspend.llm.blocks import bucket_edges, in_blocks
 from cardspend.llm.decontamination import ItemIndex, find_leaks
 from cardspend.llm.language_id import fit_languages, identify_language
-from cardspend.llm.lm import TextKinds, group_shares, groups_together, id_counts, score_texts, text_ids, together
+from cardspend.llm.lm import TextKinds, group_shares, groups_together, id_counts, last_max, score_texts, text_ids, together
 from cardspend.llm.merging import merge_prefix_coded, merge_runs
 from cardspend.llm.neighbours import build_index, search_index, usable_vectors
 from cardspend.llm.ngram_join import near_duplicates
@@ -164,6 +164,12 @@ def test_scores(docs, none, rows):
     assert score_texts(none, training, path).count() == 0
 
 
+@pytest.mark.parametrize("width", [1, 9, 32])
+def test_maximum_over_the_last_axis(width):
+    x = np.random.default_rng(1).normal(size=(5, 4, width))
+    assert last_max(x).tolist() == x.max(axis=2, keepdims=True).tolist()
+
+
 def test_ids_count_in_all_training_texts(spark):
     path = tokenizer_path("byte_bpe_50k.tiktoken")
     texts = pa.array(["the stone moves", "der Stein rollt", "the river", "the stone", "left out"])
